@@ -25,10 +25,17 @@ def available() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """The full statement for ``name`` with any shared CTEs prepended."""
-    text = _read(name)
-    first, _, rest = text.partition("\n")
-    if first.startswith("-- uses:"):
-        base = first.split(":", 1)[1].strip()
-        return reference_sql(base) + "\n" + rest
-    return text
+    """The full statement for ``name`` with any shared CTEs prepended.
+
+    Header lines ``-- uses: <base>`` and ``-- and: <fragment>`` name the
+    CTE chain to continue: the base statement first, then each fragment.
+    """
+    lines = _read(name).split("\n")
+    chain = []
+    while lines and (lines[0].startswith("-- uses:") or lines[0].startswith("-- and:")):
+        chain.append(lines.pop(0).split(":", 1)[1].strip())
+    body = "\n".join(lines)
+    if not chain:
+        return body
+    parts = [reference_sql(chain[0])] + [reference_sql(extra) for extra in chain[1:]]
+    return "\n".join(parts + [body])

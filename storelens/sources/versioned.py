@@ -1,0 +1,39 @@
+"""A Parquet table kept as numbered versions, one folder per committed write.
+
+``<path>/version=<n>/`` holds the whole table as of version ``n``. A write
+produces version ``n + 1`` from version ``n``; Spark's output committer
+publishes a version folder only when its job succeeds, so readers never
+see a half-written version and a failed write can simply be repeated.
+Older versions stay readable until an operator removes them.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+
+VERSION = "version"
+
+
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """Highest committed version number, or None for a new table."""
+    try:
+        listed = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    if VERSION not in listed.columns:
+        return None
+    row = listed.select(F.max(VERSION).alias("v")).first()
+    return None if row is None or row["v"] is None else int(row["v"])
+
+
+def read_version(spark: SparkSession, path: str, schema: T.StructType, version: int | None) -> DataFrame:
+    """The table at ``version`` (empty with ``schema`` when None)."""
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/{VERSION}={version}")
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write ``df`` as ``version``; rewriting the same version is idempotent."""
+    df.write.mode("overwrite").parquet(f"{path}/{VERSION}={version}")
