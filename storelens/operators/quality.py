@@ -215,3 +215,46 @@ def cast_failure_counts(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS)
         F.count("failed_value").alias("failures"),
         F.count_distinct("failed_value").alias("distinct_failures"),
     )
+
+
+def duplicate_export_rows(raw: DataFrame) -> DataFrame:
+    """Records read more than once (same export file and line), with copy counts.
+
+    Rows equal in file and line are copies, so those two keys (plus the
+    review id carried along) form the group without shuffling full rows.
+    """
+    return (raw.groupBy("export_file", "line_no", "review_id")
+            .agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") >= 2))
+
+
+def repeated_review_ids(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
+    """Review ids found in two or more distinct records, with vote and text spread."""
+    from storelens.functions.values import truncated_long
+
+    df = null_tokens(raw.dropDuplicates(["export_file", "line_no"]), tokens=tokens)
+    return (df.where(F.col("review_id").isNotNull())
+            .groupBy("review_id")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count_distinct("export_file").alias("files"),
+                 F.min(truncated_long(F.col("thumbs_up"))).alias("thumbs_min"),
+                 F.max(truncated_long(F.col("thumbs_up"))).alias("thumbs_max"),
+                 F.count_distinct("review_text").alias("text_variants"))
+            .where(F.col("records") >= 2))
+
+
+def export_bank_mismatches(raw: DataFrame, registry: DataFrame,
+                           tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
+    """(bank_code, bank_name) pairs of exported records that the registry lacks."""
+    from storelens.operators.joins import bounded_broadcast
+
+    pairs = (null_tokens(raw.select("bank_code", "bank_name"), tokens=tokens)
+             .groupBy("bank_code", "bank_name").agg(F.count(F.lit(1)).alias("rows")))
+    known_pairs = bounded_broadcast(registry.select("bank_code", "bank_name"))
+    known_codes = bounded_broadcast(registry.select("bank_code").distinct()
+                                    .withColumn("known", F.lit(True)))
+    unmatched = pairs.join(known_pairs, ["bank_code", "bank_name"], "left_anti")
+    return (unmatched.join(known_codes, "bank_code", "left")
+            .select("bank_code", "bank_name", "rows",
+                    F.when(F.col("known"), F.lit("name_mismatch"))
+                    .otherwise(F.lit("unknown_code")).alias("issue")))

@@ -81,3 +81,16 @@ def length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_kde(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.length_kde(processed_reviews(spark, data_dir))
+
+
+def duplicate_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_export_rows(raw_exports(spark, data_dir))
+
+
+def repeated_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_review_ids(raw_exports(spark, data_dir))
+
+
+def export_bank_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.export_bank_mismatches(raw_exports(spark, data_dir),
+                                          read_table(spark, data_dir, "app_registry"))
