@@ -1,9 +1,10 @@
 """Chart data for review length: shared-edge histogram and density curve.
 
 Both start from review counts per (bank code, length). That table is
-bounded by banks x distinct lengths, whatever the row count, and the
-exchange producing it is reused by every later step, so raw rows are read
-and shuffled once.
+bounded by banks x distinct lengths, whatever the row count. It is written
+once to the shared checkpoint folder and every later step (bounds, bins,
+bandwidths, kernels) reads that small table, so the reviews are scanned and
+shuffled once instead of once per branch of the plan.
 """
 
 from __future__ import annotations
@@ -22,12 +23,29 @@ def length_counts(processed: DataFrame) -> DataFrame:
             .groupBy("bank_code", "text_length").agg(F.count(F.lit(1)).alias("n")))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small intermediate table to the shared checkpoint folder.
+
+    Cuts the lineage so the plan above it is computed once, and survives
+    lost executors (unlike a cache).
+    """
+    from storelens.session import ensure_spark_checkpoint_dir
+
+    ensure_spark_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _bounds(counts: DataFrame) -> DataFrame:
     # A global aggregate: exactly one row, so joining it never grows.
     return counts.agg(F.min("text_length").alias("lo"), F.max("text_length").alias("hi"))
 
 
 def length_histogram(processed: DataFrame, bins: int = BINS) -> DataFrame:
+    """Shared-edge length histogram per bank; see :func:`histogram_from_counts`."""
+    return histogram_from_counts(materialize(length_counts(processed)), bins)
+
+
+def histogram_from_counts(counts: DataFrame, bins: int = BINS) -> DataFrame:
     """``bins`` equal-width length bins per bank on edges shared by all banks.
 
     The bin index is integer arithmetic, so a value on an inner edge goes to
@@ -35,7 +53,6 @@ def length_histogram(processed: DataFrame, bins: int = BINS) -> DataFrame:
     same the range is that value +- 0.5 and all rows fall in the middle bin.
     Empty bins are listed with zero reviews.
     """
-    counts = length_counts(processed)
     bounds = _bounds(counts)
     lo, hi = F.col("lo"), F.col("hi")
     span = hi - lo
@@ -64,6 +81,11 @@ def length_histogram(processed: DataFrame, bins: int = BINS) -> DataFrame:
 
 
 def length_kde(processed: DataFrame, bins: int = BINS, points: int = GRID_POINTS) -> DataFrame:
+    """Length density curve per bank; see :func:`kde_from_counts`."""
+    return kde_from_counts(materialize(length_counts(processed)), bins, points)
+
+
+def kde_from_counts(counts: DataFrame, bins: int = BINS, points: int = GRID_POINTS) -> DataFrame:
     """Gaussian density of length per bank, scaled to histogram counts.
 
     Bandwidth follows Scott's rule, h = s * n^(-1/5), with s the sample
@@ -75,7 +97,6 @@ def length_kde(processed: DataFrame, bins: int = BINS, points: int = GRID_POINTS
     every grid point and summed with partial aggregation, so the work grows
     with banks x distinct lengths x points, not with rows.
     """
-    counts = length_counts(processed)
     bounds = _bounds(counts)
     x = F.col("text_length").cast("double")
     n = F.col("n").cast("double")
@@ -103,3 +124,31 @@ def length_kde(processed: DataFrame, bins: int = BINS, points: int = GRID_POINTS
             .agg(F.sum(contribution).alias("raw"))
             .select("bank_code", F.col("point").cast("int").alias("point"),
                     grid_x.alias("x"), (width * F.col("raw")).alias("density")))
+
+
+def chart_data(processed: DataFrame) -> DataFrame:
+    """The data behind the exploration charts as one long table.
+
+    Columns: chart, series, x, y. Charts are ``rating_counts`` (x = rating),
+    ``bank_code_counts`` (series = bank code), ``length_histogram`` (x = bin
+    lower edge, y = reviews) and ``length_kde`` (x = length, y = density).
+    All four derive from one materialised count table per (bank code,
+    rating, length), so the reviews are read once.
+    """
+    cube = materialize(processed.groupBy("bank_code", "rating", "text_length")
+                       .agg(F.count(F.lit(1)).alias("n")))
+    ratings = cube.groupBy("rating").agg(F.sum("n").alias("n")).select(
+        F.lit("rating_counts").alias("chart"), F.lit("all").alias("series"),
+        F.col("rating").alias("x"), F.col("n").cast("double").alias("y"))
+    banked = cube.where(F.col("bank_code").isNotNull())
+    banks = banked.groupBy("bank_code").agg(F.sum("n").alias("n")).select(
+        F.lit("bank_code_counts").alias("chart"), F.col("bank_code").alias("series"),
+        F.lit(None).cast("double").alias("x"), F.col("n").cast("double").alias("y"))
+    counts = banked.groupBy("bank_code", "text_length").agg(F.sum("n").alias("n"))
+    hist = histogram_from_counts(counts).select(
+        F.lit("length_histogram").alias("chart"), F.col("bank_code").alias("series"),
+        F.col("bin_lo").alias("x"), F.col("reviews").cast("double").alias("y"))
+    kde = kde_from_counts(counts).select(
+        F.lit("length_kde").alias("chart"), F.col("bank_code").alias("series"),
+        F.col("x"), F.col("density").alias("y"))
+    return ratings.unionByName(banks).unionByName(hist).unionByName(kde)

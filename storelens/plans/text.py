@@ -54,3 +54,19 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.stratified_sample(processed_reviews(spark, data_dir))
+
+
+def rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    from storelens.operators import sentiment
+
+    return sentiment.rating_from_text(processed_reviews(spark, data_dir))
+
+
+def review_sentiment(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Score every cleaned review, save reviews with sentiment, read them back."""
+    from storelens.operators import sentiment
+    from storelens.session import new_work_dir
+
+    path = output_path or new_work_dir(spark, "reviews_with_sentiment")
+    sentiment.review_sentiment(processed_reviews(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
