@@ -11,15 +11,25 @@ from pyspark.sql import Column, functions as F
 
 INTEGER_PATTERN = r"^-?[0-9]+$"
 
-# An object starts with '{' and ends with '}', surrounding whitespace aside;
-# this rejects valid objects followed by trailing junk.
-OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+# JSON's insignificant whitespace: space, tab, line feed, carriage return.
+JSON_WHITESPACE = " \t\n\r"
+
+
+def looks_like_object(payload: Column) -> Column:
+    """Starts with '{' and ends with '}', JSON whitespace aside.
+
+    Only the two ends are inspected, so the check costs the same for a
+    short payload and a 25,000-character review. It rejects a valid object
+    followed by trailing junk, which the parser alone would accept.
+    """
+    body = F.trim(payload, F.lit(JSON_WHITESPACE))
+    return F.startswith(body, F.lit("{")) & F.endswith(body, F.lit("}"))
 
 
 def parse_object(payload: Column) -> Column:
     """The payload as a map, or null when it is not a JSON object."""
     parsed = F.from_json(payload, "map<string,string>")
-    return F.when(payload.rlike(OBJECT_SHAPE), parsed)
+    return F.when(looks_like_object(payload), parsed)
 
 
 def has_key(m: Column, key: str) -> Column:

@@ -24,7 +24,7 @@ def label_of(rating: F.Column) -> F.Column:
             .when(rating <= NEGATIVE_MAX, F.lit(0))).cast("int")
 
 
-def text_classifier(num_features: int = 1 << 18, reg: float = 0.02) -> Pipeline:
+def text_classifier(num_features: int = 1 << 16, reg: float = 0.02, max_iter: int = 20) -> Pipeline:
     tokens = RegexTokenizer(inputCol="review_text", outputCol="tokens", pattern=r"\p{L}+",
                             gaps=False, toLowercase=True)
     bigrams = NGram(n=2, inputCol="tokens", outputCol="bigrams")
@@ -32,7 +32,7 @@ def text_classifier(num_features: int = 1 << 18, reg: float = 0.02) -> Pipeline:
     tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
-                            elasticNetParam=0.0, maxIter=50)
+                            elasticNetParam=0.0, maxIter=max_iter)
     return Pipeline(stages=[tokens, bigrams, merged, tf, idf, lr])
 
 
