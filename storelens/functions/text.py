@@ -58,3 +58,8 @@ def star_label(rating: Column) -> Column:
 def text_preview(c: Column, width: int = 200) -> Column:
     """The first ``width`` code points followed by '...', even for short text."""
     return F.concat(F.substring(c, 1, width), F.lit("..."))
+
+
+def text_or_empty(c: Column) -> Column:
+    """The value as text, or the empty string for null."""
+    return F.coalesce(c.cast("string"), F.lit(""))

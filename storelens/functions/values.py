@@ -68,3 +68,11 @@ def as_double(c: Column, dtype) -> Column:
         d = c.cast("double")
         return F.when(~F.isnan(d), d)
     return c.try_cast("double")
+
+
+def rounded_percent(part: Column, whole: Column, places: int = 2) -> Column:
+    """100 * part / whole, rounded half to even for display; null for a zero whole.
+
+    Operators return unrounded doubles; this is for report output only.
+    """
+    return F.bround(F.try_divide(part * F.lit(100.0), whole), places)

@@ -188,3 +188,19 @@ def app_metadata_versions(app_payloads: DataFrame, lang: str = DEFAULT_LANG,
     return versions.select("package_id", "valid_from",
                            F.lead("valid_from").over(vw).alias("valid_to"),
                            "title", "installs", "app_version", "snapshots")
+
+
+def reply_templates(current: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most frequent developer reply texts per app and their share of replies.
+
+    Canned replies show up as a few texts covering most replies. Ties are
+    broken by reply text.
+    """
+    replied = current.where(F.col("reply_content").isNotNull() & (F.col("reply_content") != ""))
+    counts = replied.groupBy("package_id", "reply_content").agg(F.count(F.lit(1)).alias("replies"))
+    per_app = Window.partitionBy("package_id")
+    ranked = Window.partitionBy("package_id").orderBy(F.col("replies").desc(), F.col("reply_content").asc())
+    return (counts.withColumn("share", F.col("replies") / F.sum("replies").over(per_app))
+            .withColumn("rank", F.row_number().over(ranked).cast("int"))
+            .where(F.col("rank") <= k)
+            .select("package_id", "rank", "reply_content", "replies", "share"))

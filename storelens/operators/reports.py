@@ -73,3 +73,13 @@ def text_length_stats(processed: DataFrame) -> DataFrame:
 
 def length_by_rating(processed: DataFrame) -> DataFrame:
     return length_summary(processed, "rating")
+
+
+def filter_bank(df: DataFrame, bank_code: str) -> DataFrame:
+    """Rows of one bank code (a filter Spark pushes into the scan)."""
+    return df.where(F.col("bank_code") == bank_code)
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row with the number of rows, duplicates included."""
+    return df.agg(F.count(F.lit(1)).alias("rows"))

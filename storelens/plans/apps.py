@@ -78,3 +78,7 @@ def app_metadata_versions(spark: SparkSession, data_dir: str, table_path: str |
     apps.app_metadata_versions(read_table(spark, data_dir, "app_payloads")) \
         .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def reply_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return apps.reply_templates(_current(spark, data_dir))

@@ -118,3 +118,14 @@ def test_optional_columns_left_out(spark):
     out = cleaning.preprocess(raw)
     assert "source" not in out.columns and "review_id" not in out.columns
     assert out.count() == 1
+
+
+def test_small_helpers(spark):
+    from storelens.functions.text import text_or_empty
+    from storelens.functions.values import rounded_percent
+
+    df = spark.createDataFrame([(None, 1, 16), ("x", 5, 0)], "t string, a int, b int")
+    got = df.select(text_or_empty(F.col("t")).alias("t"), rounded_percent(F.col("a"), F.col("b")).alias("p")).collect()
+    assert [(r["t"], r["p"]) for r in got] == [("", 6.25), ("x", None)]
+    raw = raw_frame(spark, [{}, {"bank_code": "B1"}])
+    assert reports.row_count(reports.filter_bank(cleaning.preprocess(raw), "B1")).first()["rows"] == 1
