@@ -98,27 +98,31 @@ def current_reviews(payloads: DataFrame, registry: DataFrame, lang: str = DEFAUL
     return state_to_current(merge_states(copies_to_state(review_copies(payloads, registry, lang, country))))
 
 
+def current_table(spark: SparkSession, table_path: str, buckets: int = 64) -> versioned.BucketedVersionedTable:
+    """The stored current-review table, bucketed by (package_id, review_id)."""
+    return versioned.BucketedVersionedTable(spark, table_path, STATE_SCHEMA,
+                                            ["package_id", "review_id"], buckets)
+
+
 def upsert_into(spark: SparkSession, updates: DataFrame, table_path: str,
-                base_version: int | None = None, new_version: int | None = None) -> int:
+                base_version: int | None = None, new_version: int | None = None,
+                buckets: int = 64) -> int:
     """Merge review copies into the stored current table; returns the version written.
 
-    ``updates`` are copies as produced by :func:`review_copies`. The new
-    version is the merge of the base version and the updates, so a copy
-    with a newer fetched_at replaces the stored row, an older one never
-    does, and repeating an upsert of the same copies changes nothing.
+    ``updates`` are copies as produced by :func:`review_copies`. Only the
+    hash buckets the copies fall in are read and rewritten. A copy with a
+    newer fetched_at replaces the stored row, an older one never does, and
+    repeating an upsert of the same copies changes nothing.
     """
+    table = current_table(spark, table_path, buckets)
     if base_version is None:
-        base_version = versioned.latest_version(spark, table_path)
+        base_version = table.latest_version()
     if new_version is None:
         new_version = 0 if base_version is None else base_version + 1
-    base = versioned.read_version(spark, table_path, STATE_SCHEMA, base_version)
-    merged = merge_states(base.unionByName(copies_to_state(updates)))
-    versioned.write_version(merged, table_path, new_version)
+    table.merge(copies_to_state(updates), merge_states, base_version, new_version)
     return new_version
 
 
 def read_current(spark: SparkSession, table_path: str, version: int | None = None) -> DataFrame:
     """Public columns of the stored current table (latest version by default)."""
-    if version is None:
-        version = versioned.latest_version(spark, table_path)
-    return state_to_current(versioned.read_version(spark, table_path, STATE_SCHEMA, version))
+    return state_to_current(current_table(spark, table_path).read(version))

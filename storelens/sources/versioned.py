@@ -37,3 +37,63 @@ def read_version(spark: SparkSession, path: str, schema: T.StructType, version:
 def write_version(df: DataFrame, path: str, version: int) -> None:
     """Write ``df`` as ``version``; rewriting the same version is idempotent."""
     df.write.mode("overwrite").parquet(f"{path}/{VERSION}={version}")
+
+
+class BucketedVersionedTable:
+    """A keyed table split into hash buckets, each with its own versions.
+
+    Layout: ``<path>/data/v=<n>/bucket=<b>/`` holds bucket ``b`` as written by
+    version ``n``; ``<path>/manifest/v=<n>/`` lists, for every bucket, the
+    version holding its current rows. A merge reads only the buckets its
+    updates touch, writes those buckets as the new version and then a new
+    manifest, so its cost follows the batch, not the table. A merge repeated
+    after a failure rewrites the same version from the same inputs.
+    """
+
+    MANIFEST = T.StructType([T.StructField("bucket", T.IntegerType(), False),
+                             T.StructField("data_version", T.IntegerType(), False)])
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 keys: list[str], buckets: int = 64):
+        self.spark, self.path, self.schema, self.keys, self.buckets = spark, path, schema, keys, buckets
+
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def latest_version(self) -> int | None:
+        return latest_version(self.spark, f"{self.path}/manifest")
+
+    def manifest(self, version: int | None) -> list[tuple[int, int]]:
+        if version is None:
+            return []
+        rows = self.spark.read.schema(self.MANIFEST).parquet(f"{self.path}/manifest/{VERSION}={version}")
+        return [(r["bucket"], r["data_version"]) for r in rows.collect()]
+
+    def _read(self, entries: list[tuple[int, int]]) -> DataFrame:
+        paths = [f"{self.path}/data/{VERSION}={v}/bucket={b}" for b, v in entries]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The whole table as of ``version`` (latest by default)."""
+        if version is None:
+            version = self.latest_version()
+        return self._read(self.manifest(version))
+
+    def merge(self, updates: DataFrame, combine, base_version: int | None, new_version: int) -> None:
+        """Write ``new_version`` = ``combine(base rows of touched buckets + updates)``.
+
+        ``combine`` maps a DataFrame in the table schema to merged rows in
+        the same schema; it must be associative and idempotent over rows.
+        """
+        keyed = updates.withColumn("__bucket", self.bucket_of())
+        touched = sorted(r[0] for r in keyed.select("__bucket").distinct().collect())
+        current = dict(self.manifest(base_version))
+        base = self._read([(b, current[b]) for b in touched if b in current])
+        merged = combine(base.unionByName(updates)).withColumn("bucket", self.bucket_of())
+        (merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{self.path}/data/{VERSION}={new_version}"))
+        current.update({b: new_version for b in touched})
+        self.spark.createDataFrame(sorted(current.items()), self.MANIFEST).coalesce(1) \
+            .write.mode("overwrite").parquet(f"{self.path}/manifest/{VERSION}={new_version}")
