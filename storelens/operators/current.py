@@ -98,7 +98,7 @@ def current_reviews(payloads: DataFrame, registry: DataFrame, lang: str = DEFAUL
     return state_to_current(merge_states(copies_to_state(review_copies(payloads, registry, lang, country))))
 
 
-def current_table(spark: SparkSession, table_path: str, buckets: int = 64) -> versioned.BucketedVersionedTable:
+def current_table(spark: SparkSession, table_path: str, buckets: int = 16) -> versioned.BucketedVersionedTable:
     """The stored current-review table, bucketed by (package_id, review_id)."""
     return versioned.BucketedVersionedTable(spark, table_path, STATE_SCHEMA,
                                             ["package_id", "review_id"], buckets)
@@ -106,7 +106,7 @@ def current_table(spark: SparkSession, table_path: str, buckets: int = 64) -> ve
 
 def upsert_into(spark: SparkSession, updates: DataFrame, table_path: str,
                 base_version: int | None = None, new_version: int | None = None,
-                buckets: int = 64) -> int:
+                buckets: int = 16) -> int:
     """Merge review copies into the stored current table; returns the version written.
 
     ``updates`` are copies as produced by :func:`review_copies`. Only the

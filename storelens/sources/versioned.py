@@ -48,6 +48,9 @@ class BucketedVersionedTable:
     updates touch, writes those buckets as the new version and then a new
     manifest, so its cost follows the batch, not the table. A merge repeated
     after a failure rewrites the same version from the same inputs.
+
+    Size ``buckets`` so one bucket is a comfortable task (a few hundred MB);
+    reads list one folder per bucket.
     """
 
     MANIFEST = T.StructType([T.StructField("bucket", T.IntegerType(), False),
@@ -87,11 +90,16 @@ class BucketedVersionedTable:
         ``combine`` maps a DataFrame in the table schema to merged rows in
         the same schema; it must be associative and idempotent over rows.
         """
-        keyed = updates.withColumn("__bucket", self.bucket_of())
+        # The updates are used twice (touched buckets, merge input), so they
+        # are written once to the checkpoint folder rather than recomputed.
+        from storelens.session import ensure_spark_checkpoint_dir
+
+        ensure_spark_checkpoint_dir(self.spark)
+        keyed = updates.withColumn("__bucket", self.bucket_of()).checkpoint(eager=True)
         touched = sorted(r[0] for r in keyed.select("__bucket").distinct().collect())
         current = dict(self.manifest(base_version))
         base = self._read([(b, current[b]) for b in touched if b in current])
-        merged = combine(base.unionByName(updates)).withColumn("bucket", self.bucket_of())
+        merged = combine(base.unionByName(keyed.drop("__bucket"))).withColumn("bucket", self.bucket_of())
         (merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
          .parquet(f"{self.path}/data/{VERSION}={new_version}"))
         current.update({b: new_version for b in touched})
