@@ -58,17 +58,58 @@ def preprocess_reviews(spark: SparkSession, data_dir: str, output_path: str | No
 
 
 def ingest_reviews_job(spark: SparkSession, data_dir: str, output_path: str, **params) -> bool:
+    """Ingest landed review payloads into the raw_reviews CSV table."""
     raw = ingest.ingest_reviews(read_table(spark, data_dir, "review_payloads"),
                                 read_table(spark, data_dir, "app_registry"), **params)
     return write_raw_reviews(raw, output_path)
 
 
 def ingest_app_info_job(spark: SparkSession, data_dir: str, output_path: str, **params) -> bool:
+    """Ingest landed app payloads into the app_info CSV table."""
     info = ingest.ingest_app_info(read_table(spark, data_dir, "app_payloads"),
                                   read_table(spark, data_dir, "app_registry"), **params)
     return write_app_info(info, output_path)
 
 
+def _written_or_empty(spark: SparkSession, wrote: bool, path: str, schema: T.StructType) -> DataFrame:
+    if not wrote:
+        return spark.createDataFrame([], schema)
+    return csv_io.read_csv(spark, path, schema, required=schema.fieldNames())
+
+
+def ingest_reviews(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Run the review ingest into a raw_reviews table and read the table back."""
+    path = output_path or new_work_dir(spark, "raw_reviews")
+    return _written_or_empty(spark, ingest_reviews_job(spark, data_dir, path), path, schemas.RAW_REVIEWS)
+
+
+def ingest_app_info(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Run the app metadata ingest into an app_info table and read the table back."""
+    path = output_path or new_work_dir(spark, "app_info")
+    return _written_or_empty(spark, ingest_app_info_job(spark, data_dir, path), path, schemas.APP_INFO)
+
+
+def quarantine_invalid_exports(spark: SparkSession, data_dir: str, quarantine_path: str) -> DataFrame:
+    """Write records the cleaning drops, with all their original fields, to a quarantine table.
+
+    Returns the validation of every record (fate, readability flags, token
+    count); missing required columns fail before anything is written.
+    """
+    checked = cleaning.validate_records(read_table(spark, data_dir, "review_exports"))
+    raw_cols = schemas.REVIEW_EXPORTS.fieldNames()
+    checked.where(F.col("fate") != cleaning.FATE_KEPT).select(*raw_cols, "fate") \
+        .write.mode("overwrite").parquet(quarantine_path)
+    return checked
+
+
+def validate_review_exports(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Validate every exported record and quarantine the ones the cleaning drops."""
+    path = quarantine_path or new_work_dir(spark, "export_quarantine")
+    checked = quarantine_invalid_exports(spark, data_dir, path)
+    return checked.select("export_file", "line_no", "review_id", "fate", "rating_unreadable",
+                          "thumbs_unreadable", "date_unreadable", "token_fields")
+
+
 def raw_csv_round_trip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the raw review records as a headed CSV folder and read them back by name."""
     target = path or new_work_dir(spark, "raw_reviews_csv")

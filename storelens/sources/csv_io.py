@@ -25,13 +25,15 @@ WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# An unquoted empty field is read as null and a quoted "" as the empty
+# string. That needs a null marker that never matches a real field, since
+# the reader would otherwise turn "" into null as well.
 READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": "",
+    "nullValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "inferSchema": "false",
