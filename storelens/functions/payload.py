@@ -7,7 +7,7 @@ schema would lose; non-string values arrive as their JSON text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 INTEGER_PATTERN = r"^-?[0-9]+$"
 
@@ -68,3 +68,15 @@ def integer_value(c: Column) -> Column:
 def number_value(c: Column) -> Column:
     """A JSON number (or numeric text) as double, else null."""
     return F.when(c.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"), c.try_cast("double"))
+
+
+def with_parsed(df: DataFrame, payload: str = "payload", name: str = "obj") -> DataFrame:
+    """Adds ``name``, the payload parsed by :func:`parse_object`, computed once.
+
+    The parse is produced by a one-element ``explode``. A filter on a
+    generated column stays above the generator, so a later
+    ``where(obj IS NOT NULL)`` or a filter on a parsed field cannot be
+    pushed below it with the parse copied into the filter, which would
+    parse every payload twice.
+    """
+    return df.select("*", F.explode(F.array(parse_object(F.col(payload)))).alias(name))

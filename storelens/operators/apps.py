@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from storelens.functions.payload import integer_value, number_value, parse_object
+from storelens.functions.payload import integer_value, number_value, parse_object, with_parsed
 from storelens.operators.ingest import DEFAULT_COUNTRY, DEFAULT_LANG, in_locale, with_object
 
 
@@ -84,8 +84,7 @@ def top_helpful_reviews(current: DataFrame, n: int = 10) -> DataFrame:
 def latest_snapshot(app_payloads: DataFrame, lang: str = DEFAULT_LANG,
                     country: str = DEFAULT_COUNTRY) -> DataFrame:
     """The newest JSON-object metadata snapshot per app in one locale."""
-    rows = in_locale(app_payloads, lang, country).withColumn("obj", parse_object(F.col("payload"))) \
-        .where(F.col("obj").isNotNull())
+    rows = with_parsed(in_locale(app_payloads, lang, country)).where(F.col("obj").isNotNull())
     return (rows.groupBy("package_id")
             .agg(F.max(F.struct("fetched_at", "payload")).alias("r"))
             .select("package_id", "r.fetched_at", "r.payload"))

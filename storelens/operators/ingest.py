@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from storelens.functions.payload import (
-    has_key, integer_value, key_or_default, nonempty_key, number_value, parse_object,
+    has_key, integer_value, key_or_default, nonempty_key, number_value, with_parsed,
 )
 from storelens.functions.values import review_time
 from storelens.operators.joins import bounded_broadcast
@@ -34,7 +34,7 @@ def registered(df: DataFrame, registry: DataFrame) -> DataFrame:
 
 def with_object(df: DataFrame) -> DataFrame:
     """Adds ``obj``, the payload as a map; rows that are not objects are dropped."""
-    return df.withColumn("obj", parse_object(F.col("payload"))).where(F.col("obj").isNotNull())
+    return with_parsed(df).where(F.col("obj").isNotNull())
 
 
 def payload_review_time(obj: Column, fetched_at: Column) -> Column:
@@ -121,7 +121,7 @@ def ingest_app_info(payloads: DataFrame, registry: DataFrame, lang: str = DEFAUL
     latest = (rows.groupBy("package_id")
               .agg(F.max(F.struct("fetched_at", "payload", "bank_code", "bank_name")).alias("r"))
               .select("package_id", "r.*")
-              .withColumn("obj", parse_object(F.col("payload"))))
+              .transform(with_parsed))
     obj = F.col("obj")
     return latest.select(
         F.col("package_id").alias("app_id"),
