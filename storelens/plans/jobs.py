@@ -125,7 +125,7 @@ def _file_key(name: str) -> str:
 
 
 def incremental_preprocess_files(spark: SparkSession, raw: DataFrame, output_path: str,
-                                 ledger_path: str, files_per_batch: int = 1) -> DataFrame:
+                                 ledger_path: str, files_per_batch: int = 8) -> DataFrame:
     """Clean export files not yet done, in batches, and return the whole table.
 
     Each batch writes the processed rows of its files into one partition per
