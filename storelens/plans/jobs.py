@@ -8,8 +8,6 @@ checkpoint root and return what it wrote, read back.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from storelens import schemas
@@ -120,8 +118,9 @@ def raw_csv_round_trip(spark: SparkSession, data_dir: str, path: str | None = No
 
 # -- incremental cleaning, one export file at a time ---------------------------------------
 
-def _file_key(name: str) -> str:
-    return hashlib.sha1(name.encode("utf-8")).hexdigest()[:16]
+def file_key(export_file: F.Column) -> F.Column:
+    """A short, path-safe partition value standing for one export file."""
+    return F.substring(F.sha1(export_file), 1, 16)
 
 
 def incremental_preprocess_files(spark: SparkSession, raw: DataFrame, output_path: str,
@@ -142,13 +141,11 @@ def incremental_preprocess_files(spark: SparkSession, raw: DataFrame, output_pat
     except Exception:
         done = set()
     pending = sorted(f for f in files if f not in done)
-    key_map = spark.createDataFrame([(f, _file_key(f)) for f in pending] or [("", "")],
-                                    "export_file string, file_key string")
     for start in range(0, len(pending), files_per_batch):
         batch = pending[start:start + files_per_batch]
         rows = raw.where(F.col("export_file").isin(batch))
         processed = cleaning.preprocess(rows, keep=["export_file", "line_no"])
-        (processed.join(F.broadcast(key_map), "export_file")
+        (processed.withColumn("file_key", file_key(F.col("export_file")))
          .select(*schemas.PROCESSED_COLUMNS, "export_file", "line_no", "file_key")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_key").parquet(output_path))
