@@ -203,3 +203,52 @@ def reply_templates(current: DataFrame, k: int = 5) -> DataFrame:
             .withColumn("rank", F.row_number().over(ranked).cast("int"))
             .where(F.col("rank") <= k)
             .select("package_id", "rank", "reply_content", "replies", "share"))
+
+
+def version_adoption(current: DataFrame) -> DataFrame:
+    """Share of each app's reviews per month written on each app version.
+
+    Month is the first day of the review's month; reviews without a
+    review time are left out, a null version is its own group.
+    """
+    timed = current.where(F.col("review_at").isNotNull())
+    month = F.trunc(F.col("review_at").cast("date"), "month")
+    counts = timed.groupBy("package_id", month.alias("month"), "app_version").agg(
+        F.count(F.lit(1)).alias("reviews"))
+    per_month = Window.partitionBy("package_id", "month")
+    return counts.withColumn("share", F.col("reviews") / F.sum("reviews").over(per_month))
+
+
+def rating_after_reply(payloads: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per registered app: how ratings moved after the developer replied.
+
+    A review counts when some copy carries a reply and a later-fetched copy
+    exists; its rating at the first copy with a reply is compared with the
+    rating in its latest copy.
+    """
+    from storelens.operators.ingest import registered
+    from storelens.functions.payload import has_key, nonempty_key
+
+    rows = with_parsed(registered(payloads, registry)).where(F.col("obj").isNotNull())
+    obj = F.col("obj")
+    copies = rows.select(
+        "package_id", nonempty_key(obj, "reviewId").alias("review_id"), "fetched_at", "landed_at",
+        (has_key(obj, "replyContent") & obj["replyContent"].isNotNull()
+         & (obj["replyContent"] != "")).alias("has_reply"),
+        number_value(obj["score"]).alias("score"),
+    ).where(F.col("review_id").isNotNull())
+    per_review = copies.groupBy("package_id", "review_id").agg(
+        F.min(F.when(F.col("has_reply"), F.struct("fetched_at", "landed_at", "score"))).alias("at_reply"),
+        F.max(F.struct("fetched_at", "landed_at", "score")).alias("latest"))
+    followed = per_review.where(F.col("at_reply").isNotNull()
+                                & (F.col("latest.fetched_at") > F.col("at_reply.fetched_at")))
+    change = F.col("latest.score") - F.col("at_reply.score")
+    per_app = followed.groupBy("package_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(change > 0).alias("rating_up"),
+        F.count_if(change < 0).alias("rating_down"),
+        F.count_if(change == 0).alias("rating_same"))
+    zero = F.lit(0).cast("long")
+    return (registry.select("package_id", "bank_code").join(per_app, "package_id", "left")
+            .select("package_id", "bank_code",
+                    *[F.coalesce(c, zero).alias(c) for c in ("reviews", "rating_up", "rating_down", "rating_same")]))

@@ -83,3 +83,17 @@ def filter_bank(df: DataFrame, bank_code: str) -> DataFrame:
 def row_count(df: DataFrame) -> DataFrame:
     """One row with the number of rows, duplicates included."""
     return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
+def reviewer_repeat_rate(processed: DataFrame, anonymous: str = "Anonymous") -> DataFrame:
+    """Per bank code: named reviewers, those with several reviews, and their share.
+
+    The placeholder name for missing reviewers is left out, since it stands
+    for many people.
+    """
+    named = processed.where(F.col("user_name") != anonymous)
+    per_user = named.groupBy("bank_code", "user_name").agg(F.count(F.lit(1)).alias("n"))
+    return (per_user.groupBy("bank_code")
+            .agg(F.count(F.lit(1)).alias("reviewers"),
+                 F.count_if(F.col("n") > 1).alias("repeat_reviewers"))
+            .withColumn("repeat_share", F.col("repeat_reviewers") / F.col("reviewers")))

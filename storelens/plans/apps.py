@@ -82,3 +82,12 @@ def app_metadata_versions(spark: SparkSession, data_dir: str, table_path: str |
 
 def reply_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return apps.reply_templates(_current(spark, data_dir))
+
+
+def version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    return apps.version_adoption(_current(spark, data_dir))
+
+
+def rating_after_reply(spark: SparkSession, data_dir: str) -> DataFrame:
+    return apps.rating_after_reply(read_table(spark, data_dir, "review_payloads"),
+                                   read_table(spark, data_dir, "app_registry"))

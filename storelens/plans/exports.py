@@ -94,3 +94,7 @@ def repeated_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_bank_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.export_bank_mismatches(raw_exports(spark, data_dir),
                                           read_table(spark, data_dir, "app_registry"))
+
+
+def reviewer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.reviewer_repeat_rate(processed_reviews(spark, data_dir))
