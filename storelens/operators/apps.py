@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from storelens.functions.payload import integer_value, number_value, parse_object, with_parsed
-from storelens.operators.ingest import DEFAULT_COUNTRY, DEFAULT_LANG, in_locale, with_object
+from storelens.functions.payload import (
+    has_key, integer_value, nonempty_key, number_value, parse_object, with_parsed,
+)
+from storelens.operators.ingest import DEFAULT_COUNTRY, DEFAULT_LANG, in_locale, registered, with_object
 
 
 def hours_between(start: Column, end: Column) -> Column:
@@ -226,9 +228,6 @@ def rating_after_reply(payloads: DataFrame, registry: DataFrame) -> DataFrame:
     exists; its rating at the first copy with a reply is compared with the
     rating in its latest copy.
     """
-    from storelens.operators.ingest import registered
-    from storelens.functions.payload import has_key, nonempty_key
-
     rows = with_parsed(registered(payloads, registry)).where(F.col("obj").isNotNull())
     obj = F.col("obj")
     copies = rows.select(

@@ -24,7 +24,6 @@ from storelens.functions.tokens import MISSING_TOKENS, is_token, null_if_token
 from storelens.functions.values import (
     as_double, is_unreadable_date, is_unreadable_number, iso_day, truncated_long,
 )
-from storelens.schemas import PROCESSED_COLUMNS
 from storelens.sources.tables import require_columns
 
 # Columns the cleaning reads unguarded; the others are optional.

@@ -11,13 +11,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from storelens.functions.text import normalize_whitespace, text_length
 from storelens.functions.tokens import MISSING_TOKENS, null_if_token
-from storelens.functions.values import is_unreadable_date, is_unreadable_number
+from storelens.functions.values import is_unreadable_date, is_unreadable_number, truncated_long
 from storelens.operators.cleaning import (
     CRITICAL_COLUMNS, DATA_COLUMNS, FATE_EMPTY, FATE_INVALID, FATE_KEPT, FATE_MISSING,
     null_tokens, processed_columns, with_fate,
 )
+from storelens.operators.joins import bounded_broadcast
 
 
 def _count_fate(fate: str) -> Column:
@@ -230,8 +230,6 @@ def duplicate_export_rows(raw: DataFrame) -> DataFrame:
 
 def repeated_review_ids(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
     """Review ids found in two or more distinct records, with vote and text spread."""
-    from storelens.functions.values import truncated_long
-
     df = null_tokens(raw.dropDuplicates(["export_file", "line_no"]), tokens=tokens)
     return (df.where(F.col("review_id").isNotNull())
             .groupBy("review_id")
@@ -246,8 +244,6 @@ def repeated_review_ids(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS)
 def export_bank_mismatches(raw: DataFrame, registry: DataFrame,
                            tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
     """(bank_code, bank_name) pairs of exported records that the registry lacks."""
-    from storelens.operators.joins import bounded_broadcast
-
     pairs = (null_tokens(raw.select("bank_code", "bank_name"), tokens=tokens)
              .groupBy("bank_code", "bank_name").agg(F.count(F.lit(1)).alias("rows")))
     known_pairs = bounded_broadcast(registry.select("bank_code", "bank_name"))
