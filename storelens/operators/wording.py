@@ -74,7 +74,19 @@ def script_mix_by_bank(processed: DataFrame) -> DataFrame:
 
 
 def repeated_texts(processed: DataFrame) -> DataFrame:
-    """Identical cleaned texts under two or more review ids within a bank."""
-    return (processed.groupBy("bank_code", "review_text")
-            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("review_id").alias("distinct_ids"))
-            .where(F.col("distinct_ids") >= 2))
+    """Identical cleaned texts under two or more review ids within a bank.
+
+    Texts are grouped by their SHA-256 digest first, so the shuffle carries
+    32 bytes per review instead of the text; only the texts of repeated
+    groups are looked up again. Null bank codes form their own group.
+    """
+    digest = F.sha2(F.col("review_text"), 256)
+    groups = (processed.select("bank_code", "review_id", digest.alias("__t"))
+              .groupBy("bank_code", "__t")
+              .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("review_id").alias("distinct_ids"))
+              .where(F.col("distinct_ids") >= 2))
+    texts = processed.select(F.col("bank_code").alias("__b"), "review_text", digest.alias("__d"))
+    same = (groups["bank_code"].eqNullSafe(texts["__b"])) & (groups["__t"] == texts["__d"])
+    found = texts.join(groups, same, "left_semi").dropDuplicates(["__b", "__d"])
+    back = (groups["bank_code"].eqNullSafe(found["__b"])) & (groups["__t"] == found["__d"])
+    return groups.join(found, back).select("bank_code", "review_text", "rows", "distinct_ids")
