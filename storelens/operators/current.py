@@ -87,9 +87,8 @@ def merge_states(states: DataFrame) -> DataFrame:
 
 def state_to_current(state: DataFrame) -> DataFrame:
     """The public current-review columns of a stored state."""
-    return state.select(*[c for c in schemas.CURRENT_COLUMNS if c != "fetch_count"],
-                        F.size("run_ids").cast("long").alias("fetch_count")) \
-        .select(*schemas.CURRENT_COLUMNS)
+    fetch_count = F.size("run_ids").cast("long").alias("fetch_count")
+    return state.select(*[fetch_count if c == "fetch_count" else F.col(c) for c in schemas.CURRENT_COLUMNS])
 
 
 def current_reviews(payloads: DataFrame, registry: DataFrame, lang: str = DEFAULT_LANG,

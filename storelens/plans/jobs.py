@@ -8,6 +8,7 @@ checkpoint root and return what it wrote, read back.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from storelens import schemas
@@ -135,11 +136,10 @@ def incremental_preprocess_files(spark: SparkSession, raw: DataFrame, output_pat
     twice, as in the input.
     """
     files = [r[0] for r in raw.select("export_file").distinct().collect()]
-    done = set()
     try:
         done = {r[0] for r in spark.read.parquet(ledger_path).select("export_file").distinct().collect()}
-    except Exception:
-        done = set()
+    except AnalysisException:
+        done = set()  # no ledger yet: nothing is done
     pending = sorted(f for f in files if f not in done)
     for start in range(0, len(pending), files_per_batch):
         batch = pending[start:start + files_per_batch]

@@ -18,7 +18,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         try:
             root = spark.sparkContext.getCheckpointDir()
-        except Exception:
+        except Exception:  # sessions without a SparkContext (Spark Connect) have no RDD checkpoint dir
             root = None
     if not root:
         raise RuntimeError(
