@@ -5,6 +5,7 @@
     python -m storelens incremental --data DIR --out PATH --ledger PATH
     python -m storelens report NAME --data DIR [--out PATH]
     python -m storelens stream JOB  --source DIR --table PATH --checkpoint PATH [--data DIR] [--once]
+        JOB: current-reviews, hourly-counts [--final PATH], quarantine, review-log --quarantine PATH
 
 ``report`` runs any query of ``storelens.plans`` by name and prints it or,
 with ``--out``, writes it as Parquet. The session comes from spark-submit;
@@ -66,12 +67,13 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--rows", type=int, default=50)
 
     p = sub.add_parser("stream", help="run a streaming job")
-    p.add_argument("job", choices=["current-reviews", "hourly-counts", "quarantine"])
+    p.add_argument("job", choices=["current-reviews", "hourly-counts", "quarantine", "review-log"])
     p.add_argument("--source", required=True)
     p.add_argument("--table", required=True)
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--data", help="folder with app_registry (current-reviews)")
     p.add_argument("--final", help="settled hours table (hourly-counts)")
+    p.add_argument("--quarantine", help="quarantine table (review-log)")
     p.add_argument("--once", action="store_true", help="process what has landed, then stop")
 
     args = parser.parse_args(argv)
@@ -103,6 +105,11 @@ def main(argv: list[str] | None = None) -> int:
         elif args.job == "hourly-counts":
             q = landing.start_hourly_counts(spark, args.source, args.table, args.checkpoint,
                                             available_now=once, final_path=args.final)
+        elif args.job == "review-log":
+            if not args.data or not args.quarantine:
+                raise SystemExit("--data and --quarantine are required for review-log")
+            q = landing.start_review_log(spark, args.source, read_table(spark, args.data, "app_registry"),
+                                         args.table, args.quarantine, args.checkpoint, available_now=once)
         else:
             q = landing.start_quarantine(spark, args.source, args.table, args.checkpoint, available_now=once)
         landing.run_to_end(q)
