@@ -24,7 +24,7 @@ def label_of(rating: F.Column) -> F.Column:
             .when(rating <= NEGATIVE_MAX, F.lit(0))).cast("int")
 
 
-def text_classifier(num_features: int = 1 << 16, reg: float = 0.02, max_iter: int = 20) -> Pipeline:
+def text_classifier(num_features: int = 1 << 16, reg: float = 0.02, max_iter: int = 10) -> Pipeline:
     tokens = RegexTokenizer(inputCol="review_text", outputCol="tokens", pattern=r"\p{L}+",
                             gaps=False, toLowercase=True)
     bigrams = NGram(n=2, inputCol="tokens", outputCol="bigrams")
