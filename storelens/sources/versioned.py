@@ -84,11 +84,13 @@ class BucketedVersionedTable:
             version = self.latest_version()
         return self._read(self.manifest(version))
 
-    def merge(self, updates: DataFrame, combine, base_version: int | None, new_version: int) -> None:
+    def merge(self, updates: DataFrame, combine, base_version: int | None, new_version: int) -> DataFrame:
         """Write ``new_version`` = ``combine(base rows of touched buckets + updates)``.
 
         ``combine`` maps a DataFrame in the table schema to merged rows in
         the same schema; it must be associative and idempotent over rows.
+        Returns the updates as materialised for the merge, for callers that
+        need them again.
         """
         # The updates are used twice (touched buckets, merge input), so they
         # are written once to the checkpoint folder rather than recomputed.
@@ -105,3 +107,4 @@ class BucketedVersionedTable:
         current.update({b: new_version for b in touched})
         self.spark.createDataFrame(sorted(current.items()), self.MANIFEST).coalesce(1) \
             .write.mode("overwrite").parquet(f"{self.path}/manifest/{VERSION}={new_version}")
+        return keyed.drop("__bucket")
