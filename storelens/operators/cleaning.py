@@ -91,22 +91,26 @@ def _thumbs(df: DataFrame) -> Column:
     return F.coalesce(value, F.lit(0).cast("long"))
 
 
-def _day(df: DataFrame) -> Column:
+def _day(df: DataFrame, date_format: str | None = None) -> Column:
     dtype = _dtype(df, "review_date")
     c = F.col("review_date")
     if isinstance(dtype, T.StringType):
+        if date_format:
+            # A caller's pattern for non-ISO exports, such as "dd/MM/yyyy HH:mm".
+            return F.try_to_timestamp(c, F.lit(date_format)).cast("date")
         return iso_day(c)
     return c.cast("date")
 
 
-def processed_columns(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+def processed_columns(df: DataFrame, keep: Iterable[str] = (), date_format: str | None = None) -> DataFrame:
     """Project evaluated rows to the processed layout.
 
     Output columns follow the processed order; optional inputs that are
     absent (review_id, source) are left out. ``keep`` carries extra input
-    columns through, after the processed ones.
+    columns through, after the processed ones. ``date_format`` replaces the
+    ISO-day rule with a Spark datetime pattern.
     """
-    day = _day(df)
+    day = _day(df, date_format)
     exprs = {
         "review_id": F.col("review_id") if "review_id" in df.columns else None,
         "review_text": normalize_whitespace(F.col("review_text")),
@@ -127,11 +131,11 @@ def processed_columns(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
 
 
 def preprocess(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS,
-               keep: Iterable[str] = ()) -> DataFrame:
+               keep: Iterable[str] = (), date_format: str | None = None) -> DataFrame:
     """Raw review records to processed reviews (unsorted)."""
     evaluated = with_fate(raw, tokens)
     kept = evaluated.where(F.col("fate") == FATE_KEPT)
-    return processed_columns(kept, keep)
+    return processed_columns(kept, keep, date_format)
 
 
 def sort_reviews(df: DataFrame) -> DataFrame:

@@ -129,3 +129,12 @@ def test_small_helpers(spark):
     assert [(r["t"], r["p"]) for r in got] == [("", 6.25), ("x", None)]
     raw = raw_frame(spark, [{}, {"bank_code": "B1"}])
     assert reports.row_count(reports.filter_bank(cleaning.preprocess(raw), "B1")).first()["rows"] == 1
+
+
+def test_caller_date_format(spark):
+    raw = raw_frame(spark, [{"review_date": "01/03/2024 10:00", "review_id": "a"},
+                            {"review_date": "2024-03-01 10:00:00", "review_id": "b"}])
+    iso = {r["review_id"]: r["review_date"] for r in cleaning.preprocess(raw).collect()}
+    dmy = {r["review_id"]: r["review_date"] for r in cleaning.preprocess(raw, date_format="dd/MM/yyyy HH:mm").collect()}
+    assert iso == {"a": None, "b": datetime.date(2024, 3, 1)}
+    assert dmy == {"a": datetime.date(2024, 3, 1), "b": None}
