@@ -59,16 +59,18 @@ def rating_by_app_version(current: DataFrame) -> DataFrame:
 def reply_rate_by_bank(current: DataFrame) -> DataFrame:
     """How often and how fast each app's developer replies.
 
-    The exact median keeps one count per distinct delay, which pre-grouping
-    by (package, delay) would not shrink further; delays have second
-    resolution, so the buffer is bounded by the span of reply times.
+    The exact median's buffer holds one count per distinct delay.
     """
     replied = F.col("reply_content").isNotNull() & (F.col("reply_content") != "")
     delay = F.when(replied, hours_between(F.col("review_at"), F.col("replied_at")))
-    return (current.where(F.col("bank_code").isNotNull())
-            .groupBy("package_id", "bank_code")
-            .agg(F.count(F.lit(1)).alias("reviews"), F.count_if(replied).alias("replied"),
-                 F.median(delay).alias("median_reply_hours"))
+    # Count per (app, delay) first, spreading a hot app over reducers; the
+    # exact median is then weighted by those counts.
+    per_delay = (current.where(F.col("bank_code").isNotNull())
+                 .groupBy("package_id", "bank_code", delay.alias("delay"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.count_if(replied).alias("r")))
+    return (per_delay.groupBy("package_id", "bank_code")
+            .agg(F.sum("n").alias("reviews"), F.sum("r").alias("replied"),
+                 F.percentile(F.col("delay"), 0.5, F.col("n")).alias("median_reply_hours"))
             .select("package_id", "bank_code", "reviews", "replied",
                     (F.col("replied") / F.col("reviews")).alias("reply_share"),
                     F.col("median_reply_hours").cast("double").alias("median_reply_hours")))

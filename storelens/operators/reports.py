@@ -54,14 +54,17 @@ def bank_code_counts(processed: DataFrame) -> DataFrame:
 def length_summary(processed: DataFrame, key: str) -> DataFrame:
     """Count, mean, exact median, min and max of text_length per ``key``.
 
-    ``median`` is Spark's exact percentile: its buffer holds one count per
-    distinct length, so it is bounded by the longest review, not by rows.
+    Rows are first counted per (key, length), a shuffle spread over both
+    columns, so a group holding a third of all rows is not gathered in one
+    task. The exact median is then the count-weighted percentile over at
+    most one row per distinct length.
     """
+    per_length = processed.groupBy(key, "text_length").agg(F.count(F.lit(1)).alias("n"))
     length = F.col("text_length")
-    return processed.groupBy(key).agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.avg(length).alias("length_mean"),
-        F.median(length).cast("double").alias("length_median"),
+    return per_length.groupBy(key).agg(
+        F.sum("n").alias("reviews"),
+        (F.sum(length * F.col("n")) / F.sum("n")).alias("length_mean"),
+        F.percentile(length, 0.5, F.col("n")).cast("double").alias("length_median"),
         F.min(length).cast("int").alias("length_min"),
         F.max(length).cast("int").alias("length_max"),
     )
