@@ -66,22 +66,33 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
 def quality_report(raw: DataFrame) -> DataFrame:
     """One-row report: funnel, retention, grade, date range and length summary.
 
-    Everything comes from a single aggregate; the day and length of kept
-    rows are computed as conditional columns in the same pass.
+    Rows are first counted per (fate, length of kept text) with the day
+    range of each group, a table bounded by four fates times the distinct
+    lengths. The report is one aggregate over that table, so the exact
+    median merges compact per-length counts instead of every task's buffer.
     """
     ev = with_fate(raw)
     kept = F.col("fate") == FATE_KEPT
     shaped = processed_columns(ev, keep=["fate"])
-    length = F.when(kept, F.col("text_length"))
-    day = F.when(kept, F.col("review_date"))
-    agg = shaped.agg(
-        F.count(F.lit(1)).alias("original_count"),
-        _count_fate(FATE_MISSING).alias("rows_removed_missing"),
-        _count_fate(FATE_EMPTY).alias("empty_reviews_removed"),
-        _count_fate(FATE_INVALID).alias("invalid_ratings_removed"),
-        _count_fate(FATE_KEPT).alias("final_count"),
-        F.min(day).alias("date_min"), F.max(day).alias("date_max"),
-        F.avg(length).alias("length_mean"), F.median(length).alias("length_median"),
+    compact = shaped.groupBy("fate", F.when(kept, F.col("text_length")).alias("length")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.when(kept, F.col("review_date"))).alias("day_lo"),
+        F.max(F.when(kept, F.col("review_date"))).alias("day_hi"))
+    n = F.col("n")
+
+    def count_of(fate: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("fate") == fate, n)), F.lit(0)).cast("long")
+
+    length = F.col("length")
+    agg = compact.agg(
+        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("original_count"),
+        count_of(FATE_MISSING).alias("rows_removed_missing"),
+        count_of(FATE_EMPTY).alias("empty_reviews_removed"),
+        count_of(FATE_INVALID).alias("invalid_ratings_removed"),
+        count_of(FATE_KEPT).alias("final_count"),
+        F.min("day_lo").alias("date_min"), F.max("day_hi").alias("date_max"),
+        (F.sum(length * n) / F.sum(F.when(length.isNotNull(), n))).alias("length_mean"),
+        F.percentile(length, 0.5, n).alias("length_median"),
         F.min(length).alias("length_min"), F.max(length).alias("length_max"),
     )
     o, m, e = F.col("original_count"), F.col("rows_removed_missing"), F.col("empty_reviews_removed")
