@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from storelens.functions.payload import (
     has_key, integer_value, nonempty_key, number_value, parse_object, with_parsed,
 )
+from storelens.functions.rows import row_digest
 from storelens.operators.ingest import DEFAULT_COUNTRY, DEFAULT_LANG, in_locale, registered, with_object
 
 
@@ -176,10 +177,15 @@ def app_metadata_versions(app_payloads: DataFrame, lang: str = DEFAULT_LANG,
     The windows are per app over its distinct snapshots, whose count grows
     with fetch frequency, not with reviews.
     """
-    rows = with_object(in_locale(app_payloads, lang, country).dropDuplicates())
+    local = in_locale(app_payloads, lang, country)
     obj = F.col("obj")
-    snaps = rows.select("package_id", "fetched_at", obj["title"].alias("title"),
-                        obj["installs"].alias("installs"), obj["version"].alias("app_version"))
+    # Copies are dropped on a digest of the whole landed row, after the few
+    # listing fields are extracted, so payload text is never shuffled.
+    snaps = (with_object(local)
+             .select("package_id", "fetched_at", obj["title"].alias("title"),
+                     obj["installs"].alias("installs"), obj["version"].alias("app_version"),
+                     row_digest(local).alias("__digest"))
+             .dropDuplicates(["__digest"]).drop("__digest"))
     w = Window.partitionBy("package_id").orderBy("fetched_at", "title", "installs", "app_version")
     listing = F.struct("title", "installs", "app_version")
     changed = ~F.lag(listing).over(w).eqNullSafe(listing)
