@@ -45,12 +45,6 @@ def cast_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cast_failure_counts(raw_exports(spark, data_dir))
 
 
-def validate_review_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    checked = cleaning.validate_records(raw_exports(spark, data_dir))
-    return checked.select("export_file", "line_no", "review_id", "fate", "rating_unreadable",
-                          "thumbs_unreadable", "date_unreadable", "token_fields")
-
-
 def reviews_per_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.reviews_per_bank(processed_reviews(spark, data_dir))
 
