@@ -35,3 +35,16 @@ def test_length_reports_prune_columns(spark, data_dir):
     plan = exports.text_length_stats(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.split("\n") if "ReadSchema" in line][0]
     assert "reply_content" not in scan and "export_file" not in scan
+
+
+@pytest.mark.parametrize("query", [collection.ingest_reviews, apps.rating_by_app_version, runs.locale_mix,
+                                   runs.collection_run_summary])
+def test_payloads_parsed_once(spark, data_dir, query):
+    plan = executed_plan(query(spark, data_dir))
+    assert plan.count("from_json") == 1
+
+
+def test_copied_texts_grouped_by_digest(spark, data_dir):
+    plan = executed_plan(text.repeated_texts(spark, data_dir))
+    first_exchange = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert any("__t" in line for line in first_exchange)
