@@ -50,3 +50,70 @@ def test_key_presence_counts(spark):
            for r in collection.payload_key_presence(spark.createDataFrame(rows, REVIEW_PAYLOADS)).collect()}
     assert got["reviewId"] == (3, 1, 0, 2, 3)
     assert got["content"] == (3, 2, 1, 0, 3)
+
+
+def runs_frame(spark, rows):
+    # (run_id, status, requested)
+    data = [(r, "app.a", "en", "et", "NEWEST", req, T0, None if st == "stopped" else T0 + H, 1, st, None)
+            for r, st, req in rows]
+    return spark.createDataFrame(data, FETCH_RUNS)
+
+
+def test_resume_points(spark):
+    from storelens.schemas import FETCH_PAGES
+    from storelens.session import ensure_spark_checkpoint_dir
+
+    ensure_spark_checkpoint_dir(spark)
+    runs = runs_frame(spark, [(1, "stopped", 3), (2, "stopped", 5), (3, "stopped", 1), (4, "ok", 1)])
+    pages = spark.createDataFrame([
+        ("a1", 1, "a2", T0, 1), ("a2", 1, "next", T0 + H, 1),       # chain; resume at the unfetched token
+        ("b1", 2, "b2", T0, 1), ("b2", 2, "b1", T0 + H, 1),         # cycle: no resume token
+    ], FETCH_PAGES)
+    payloads = spark.createDataFrame(
+        [(1, "a1", "app.a", "en", "et", T0, T0, '{"reviewId":"x"}')] * 2
+        + [(1, "a2", "app.a", "en", "et", T0, T0, '{"reviewId":"y"}'),
+           (1, "a2", "app.a", "en", "et", T0, T0, '{"reviewId":"z"}'),
+           (1, "a2", "app.a", "en", "et", T0, T0, '{"reviewId":"w"}')], REVIEW_PAYLOADS)
+    got = {r["run_id"]: (r["pages_fetched"], r["rows_landed"], r["remaining"], r["resume_token"], r["last_page_at"])
+           for r in collection.resume_points(runs, pages, payloads).collect()}
+    assert got == {1: (2, 4, 0, "next", T0 + H), 2: (2, 0, 5, None, T0 + H), 3: (0, 0, 1, None, None)}
+
+
+def test_run_summary_zeros_and_shortfall(spark):
+    from storelens.schemas import FETCH_PAGES
+
+    runs = runs_frame(spark, [(1, "ok", 2), (2, "failed", 400)])
+    pages = spark.createDataFrame([("a1", 1, None, T0, 1)], FETCH_PAGES)
+    payloads = spark.createDataFrame(
+        [(1, "a1", "app.a", "en", "et", T0, T0, p) for p in
+         ['{"reviewId":"x"}', '{"reviewId":"x"}', '{"reviewId":"y"}', '{"reviewId":"z"}', "null", '{"reviewId":""}']],
+        REVIEW_PAYLOADS)
+    got = {r["run_id"]: (r["pages"], r["rows_landed"], r["malformed_rows"], r["distinct_reviews"], r["shortfall"],
+                         r["duration_seconds"])
+           for r in collection.collection_run_summary(runs, pages, payloads).collect()}
+    assert got == {1: (1, 5, 1, 3, 0, 3600.0), 2: (0, 0, 0, 0, 400, 3600.0)}
+
+
+def test_first_run_ties_and_blank_ids(spark):
+    runs = runs_frame(spark, [(5, "ok", 10), (6, "ok", 10)])
+    rows = [(6, "p", "app.a", "en", "et", T0, T0, '{"reviewId":"r1"}'),
+            (5, "p", "app.a", "en", "et", T0, T0, '{"reviewId":"r1"}'),
+            (9, "p", "app.a", "en", "et", T0 - H, T0, '{"reviewId":"r2"}'),   # run 9 is not a known run
+            (5, "p", "app.a", "en", "et", T0, T0, '{"reviewId":"r2"}'),
+            (6, "p", "app.a", "en", "et", T0, T0, '{"reviewId":"  "}'),
+            (6, "p", "app.a", "en", "et", T0, T0, '{"reviewId":"R1"}')]
+    got = {r["run_id"]: (r["seen"], r["first_seen"], r["refetched"])
+           for r in collection.new_reviews_per_run(spark.createDataFrame(rows, REVIEW_PAYLOADS), runs).collect()}
+    assert got == {5: (2, 1, 1), 6: (2, 1, 1)}
+
+
+def test_unregistered_packages(spark):
+    from storelens.schemas import APP_REGISTRY
+
+    reviews = spark.createDataFrame([(1, "p", "app.x", "en", "et", T0, T0, "{}"),
+                                     (1, "p", "app.a", "en", "et", T0, T0, "{}")], REVIEW_PAYLOADS)
+    app_rows = spark.createDataFrame([("app.y", "en", "et", T0 + H, "{}"), ("app.x", "en", "et", T0 - H, "{}")],
+                                     APP_PAYLOADS)
+    registry = spark.createDataFrame([("A", "app.a", "Bank A")], APP_REGISTRY)
+    got = {r["package_id"]: tuple(r)[1:] for r in collection.unregistered_packages(reviews, app_rows, registry).collect()}
+    assert got == {"app.x": (1, 1, T0 - H, T0), "app.y": (0, 1, T0 + H, T0 + H)}
