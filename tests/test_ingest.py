@@ -80,3 +80,24 @@ def test_app_info_defaults(spark):
     assert set(info) == {"app.b0", "app.b1"}
     assert info["app.b0"]["ratings"] is None and info["app.b0"]["reviews"] == 7
     assert info["app.b1"]["title"] == "N/A" and info["app.b1"]["score"] == 0.0
+
+
+def test_sample_labels_and_order(spark):
+    rows = [
+        ("app.b0", "en", "et", '{"reviewId":"a","content":"%s","score":0.5,"at":"2023-12-05T10:00:00"}' % ("x" * 250)),
+        ("app.b0", "en", "et", '{"reviewId":"b","content":null,"score":null,"at":"2023-12-05 10:00:00"}'),
+        ("app.b0", "en", "et", '{"reviewId":"c","content":"short","score":3.7,"at":"bad"}'),
+        ("app.b0", "en", "et", '{"reviewId":"d","content":"new","score":5}'),
+    ]
+    payloads = spark.createDataFrame([(1, "p1", pkg, lang, country, T0, T0, p) for pkg, lang, country, p in rows],
+                                     REVIEW_PAYLOADS)
+    registry = frames(spark)[1]
+    timed = ingest.ingest_reviews_timed(payloads, registry)
+    got = [(r["rank"], r["review_id"], r["stars"], r["preview"]) for r in ingest.sample_reviews(timed, n=4).collect()]
+    assert [g[1] for g in sorted(got)] == ["d", "a", "b", "c"]
+    labels = {g[1]: (g[2], g[3]) for g in got}
+    assert labels["a"] == ("", "x" * 200 + "...")
+    assert labels["b"] == (None, None)
+    assert labels["c"] == ("⭐⭐⭐", "short...")
+    head = [r["review_id"] for r in ingest.head_reviews(timed, n=2).collect()]
+    assert head == ["d", "a"]
