@@ -48,3 +48,11 @@ def test_copied_texts_grouped_by_digest(spark, data_dir):
     plan = executed_plan(text.repeated_texts(spark, data_dir))
     first_exchange = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
     assert any("__t" in line for line in first_exchange)
+
+
+def test_broadcast_only_within_bound(spark):
+    from storelens.operators.joins import bounded_broadcast
+
+    small = spark.range(10)
+    assert "ResolvedHint" in small.transform(bounded_broadcast)._jdf.queryExecution().analyzed().toString()
+    assert bounded_broadcast(small, max_rows=5) is small
