@@ -108,6 +108,8 @@ def mean_ratio(text: Column, ratios: Sequence[float]) -> Column:
 def best_cut(scored: DataFrame) -> float:
     """Score from which on a URL is accepted, with the best mean of both classes' hit rates.
 
+    It lies halfway between the lowest accepted score and the next below.
+
     ``scored`` has score and accepted. Scores are counted in hundredths
     between -10 and 10, so only a table of fixed size is sorted. 0 if a
     class is missing.
@@ -119,8 +121,9 @@ def best_cut(scored: DataFrame) -> float:
     whole = Window.partitionBy()
     rates = (F.sum("good").over(above) / F.nullif(F.sum("good").over(whole), F.lit(0))
              - F.sum("bad").over(above) / F.nullif(F.sum("bad").over(whole), F.lit(0)))
-    best = counts.select("cut", rates.alias("gain")).agg(F.max_by("cut", "gain")).first()[0]
-    return 0.0 if best is None else float(best) - 0.005
+    middle = (F.col("cut") + F.coalesce(F.lead("cut").over(above), F.col("cut"))) / 2
+    best = counts.select(middle.alias("cut"), rates.alias("gain")).agg(F.max_by("cut", "gain")).first()[0]
+    return 0.0 if best is None else float(best)
 
 
 def judged_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
