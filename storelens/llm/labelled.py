@@ -10,6 +10,18 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
+def first_by_hash(ids: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` rows of ``ids``, those with the least hash of ``doc_id``.
+
+    Only about twice as many rows as wanted reach the sort, however many
+    there are.
+    """
+    share = min(1.0, 2 * rows / max(ids.count(), 1))
+    bound = min(int(-2 ** 63 + share * 2 ** 64), 2 ** 63 - 1)
+    place = F.xxhash64("doc_id")
+    return ids.where(place <= bound).orderBy(place, "doc_id").limit(rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """Texts and 0/1 labels (text, label) of at most ``rows`` labelled documents.
 
@@ -17,8 +29,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     than 0 and 1 are ignored; of several labels for one document the largest
     counts. At most ``rows`` ids are broadcast.
     """
-    chosen = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
-              .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    usable = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+              .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
+    chosen = first_by_hash(usable, rows)
     return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
             .join(F.broadcast(chosen), "doc_id").select("text", "label"))

@@ -18,6 +18,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
+from storelens.llm.labelled import first_by_hash
+
 UNDETERMINED = "und"
 WORD_START = "▁"
 STRETCH = 24          # letters; a longer run of letters is scored in stretches of this length
@@ -104,8 +106,8 @@ def train(docs: DataFrame, vocabulary: str, max_examples: int = 8_000, smoothing
                         pieces[piece] += n
                 yield pd.DataFrame({"lang": lang, "piece": list(pieces), "n": list(pieces.values())})
 
-    chosen = (docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples).distinct())
+    chosen = first_by_hash(docs.where("lang is not null and doc_id is not null").select("doc_id"),
+                           max_examples).distinct()
     counts = (docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
               .join(F.broadcast(chosen), "doc_id").select("text", "lang")
               .mapInPandas(count_pieces, "lang string, piece string, n long")

@@ -19,6 +19,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
+from storelens.llm.stored import stored
+
 WINDOW = (-3, -2, -1, 1, 2, 3)   # places of the words read, seen from the gap
 WIDTH = 24
 CLASSES, CLASS_WORDS = 64, 32    # a word is predicted as a class, then a word of that class
@@ -38,20 +40,25 @@ def vocabulary(docs: DataFrame) -> dict[str, int]:
         counts: Counter = Counter()
         for rows in batches:
             for text in rows["text"]:
-                counts.update((text or "").lower().split())
+                counts.update(split(text))
                 if len(counts) > 500_000:
                     yield pd.DataFrame(list(counts.items()), columns=["word", "n"])
                     counts.clear()
         yield pd.DataFrame(list(counts.items()), columns=["word", "n"])
 
     top = (docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(EDGE - RARE).collect())
-    return {row["word"]: i + RARE for i, row in enumerate(top)}
+           .orderBy(F.desc("n"), "word").limit(EDGE - RARE))
+    # Stored first, so that executors and not the driver merge the leading words of all tasks.
+    words = stored(top, "frequent_words").orderBy(F.desc("n"), "word").collect()
+    return {row["word"]: i + RARE for i, row in enumerate(words)} | {"": EDGE}
+
+
+def split(text: str | None) -> list[str]:
+    return (text or "").lower().split()
 
 
-def word_numbers(text: str | None, numbers: dict[str, int]) -> np.ndarray:
-    """The words of a text as numbers; rare words by a hash."""
-    words = (text or "").lower().split()
+def word_numbers(words: list[str], numbers: dict[str, int]) -> np.ndarray:
+    """Words as numbers; rare ones by a hash."""
     return np.fromiter((n if (n := numbers.get(w)) is not None else crc32(w.encode("utf-8", "surrogatepass")) % RARE
                         for w in words), np.int32, len(words))
 
@@ -64,6 +71,16 @@ def neighbours(words: np.ndarray) -> np.ndarray:
     return np.stack([padded[reach + at:reach + at + len(words)] for at in WINDOW], axis=1)
 
 
+def spaced_windows(words: list[str], numbers: dict[str, int], first: int,
+                   every: int) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbours and number of every ``every``-th word, from place ``first`` on."""
+    reach = max(WINDOW)
+    gaps = len(range(first, len(words), every))
+    padded = [""] * reach + words + [""] * reach
+    columns = [word_numbers(padded[reach + first + at::every][:gaps], numbers) for at in (*WINDOW, 0)]
+    return np.stack(columns[:-1], axis=1), columns[-1]
+
+
 @dataclass
 class WindowNetwork:
     """``tanh`` of a weighted sum of neighbour vectors, then two softmax layers."""
@@ -168,12 +185,9 @@ def train(docs: DataFrame, numbers: dict[str, int], rounds: int = 2, every: int
             own, seen = WindowNetwork.of_flat(flat), 0
             for rows in batches:
                 for start in range(0, len(rows), 64):
-                    around, gaps = [], []
-                    for text in rows["text"].iloc[start:start + 64]:
-                        words = word_numbers(text, numbers)
-                        first = (len(words) + turn * every // 2) % every
-                        around.append(neighbours(words)[first::every])
-                        gaps.append(words[first::every])
+                    texts = map(split, rows["text"].iloc[start:start + 64])
+                    around, gaps = zip(*(spaced_windows(words, numbers, (len(words) + turn * every // 2) % every, every)
+                                         for words in texts))
                     own.learn(np.concatenate(around), np.concatenate(gaps), rate)
                     seen += sum(map(len, gaps))
             if seen:
@@ -224,7 +238,7 @@ def pseudo_likelihood(docs: DataFrame, **settings) -> DataFrame:
         for texts in batches:
             parts = []
             for start in range(0, len(texts), 64):
-                encoded = [word_numbers(t, numbers) for t in texts.iloc[start:start + 64]]
+                encoded = [word_numbers(split(t), numbers) for t in texts.iloc[start:start + 64]]
                 parts.append(pd.DataFrame({"n_words": [len(w) for w in encoded],
                                            "log_likelihood": text_sums(network, encoded)}))
             yield pd.concat(parts) if parts else pd.DataFrame({"n_words": [], "log_likelihood": []})

@@ -160,6 +160,16 @@ def test_network_gives_probabilities_and_its_gradient_lowers_the_loss():
     assert network.log_probabilities(around, words).mean() > before + 1
 
 
+def test_spaced_windows_are_a_share_of_all_windows():
+    numbers = {"a": 600, "b": 601, "c": 602, "": masked_lm.EDGE}
+    for n in (0, 1, 2, 30):
+        words = [random.Random(n).choice("abcxyz") for _ in range(n)]
+        every = masked_lm.word_numbers(words, numbers)
+        for first in (0, 1, 6):
+            around, gaps = masked_lm.spaced_windows(words, numbers, first, 4)
+            assert (around == masked_lm.neighbours(every)[first::4]).all() and (gaps == every[first::4]).all()
+
+
 def test_likelihood_prefers_texts_in_the_usual_order(spark):
     # Made-up language in which each word is followed by a fixed one.
     cycle = [f"w{i}" for i in range(12)]
