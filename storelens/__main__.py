@@ -2,6 +2,7 @@
 
     python -m storelens ingest      --data DIR --reviews-out PATH --apps-out PATH [--lang en --country et --count 400]
     python -m storelens preprocess  --data DIR --out PATH [--format csv|parquet]
+    python -m storelens preprocess  --raw PATH --out PATH [--report PATH]
     python -m storelens incremental --data DIR --out PATH --ledger PATH
     python -m storelens report NAME --data DIR [--out PATH]
     python -m storelens stream JOB  --source DIR --table PATH --checkpoint PATH [--data DIR] [--once]
@@ -18,10 +19,9 @@ import argparse
 import importlib
 import sys
 
-from pyspark.sql import SparkSession
-
 from storelens.operators import cleaning
 from storelens.plans import jobs
+from storelens.session import build_session
 from storelens.sources.tables import read_table
 from storelens.streaming import landing
 
@@ -49,8 +49,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--country", default="et")
     p.add_argument("--count", type=int, default=400)
 
-    p = sub.add_parser("preprocess", help="exported records to processed_reviews")
-    p.add_argument("--data", required=True)
+    p = sub.add_parser("preprocess", help="exported or collected records to processed_reviews")
+    p.add_argument("--data", help="folder with review_exports")
+    p.add_argument("--raw", help="raw review CSV that ingest wrote, instead of --data")
+    p.add_argument("--report", help="where to write the quality report (with --raw)")
     p.add_argument("--out", required=True)
     p.add_argument("--format", default="csv")
 
@@ -77,15 +79,20 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--once", action="store_true", help="process what has landed, then stop")
 
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"storelens-{args.command}").getOrCreate()
+    spark = build_session(f"storelens-{args.command}")
 
     if args.command == "ingest":
         params = {"lang": args.lang, "country": args.country}
         jobs.ingest_reviews_job(spark, args.data, args.reviews_out, n=args.count, **params)
         jobs.ingest_app_info_job(spark, args.data, args.apps_out, **params)
     elif args.command == "preprocess":
-        processed = cleaning.preprocess(read_table(spark, args.data, "review_exports"))
-        jobs.write_processed_reviews(processed, args.out, fmt=args.format)
+        if args.raw:
+            jobs.preprocess_saved_reviews(spark, args.raw, args.out, args.report)
+        elif args.data:
+            processed = cleaning.preprocess(read_table(spark, args.data, "review_exports"))
+            jobs.write_processed_reviews(processed, args.out, fmt=args.format)
+        else:
+            raise SystemExit("preprocess needs --data or --raw")
     elif args.command == "incremental":
         jobs.incremental_preprocess_files(spark, read_table(spark, args.data, "review_exports"),
                                           args.out, args.ledger, files_per_batch=args.files_per_batch)

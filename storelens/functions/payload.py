@@ -9,27 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 # JSON's insignificant whitespace: space, tab, line feed, carriage return.
 JSON_WHITESPACE = " \t\n\r"
 
 
-def looks_like_object(payload: Column) -> Column:
-    """Starts with '{' and ends with '}', JSON whitespace aside.
+def parse_object(payload: Column) -> Column:
+    """The payload as a map, or null when it is not exactly one JSON object.
 
-    Only the two ends are inspected, so the check costs the same for a
-    short payload and a 25,000-character review. It rejects a valid object
-    followed by trailing junk, which the parser alone would accept.
+    The parser stops after the first value, so it reads the payload as the
+    only element of an array: trailing junk and a second object both fail.
     """
     body = F.trim(payload, F.lit(JSON_WHITESPACE))
-    return F.startswith(body, F.lit("{")) & F.endswith(body, F.lit("}"))
-
-
-def parse_object(payload: Column) -> Column:
-    """The payload as a map, or null when it is not a JSON object."""
-    parsed = F.from_json(payload, "map<string,string>")
-    return F.when(looks_like_object(payload), parsed)
+    elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>")
+    braces = F.startswith(body, F.lit("{")) & F.endswith(body, F.lit("}"))
+    return F.when(braces & (F.size(elements) == 1), elements[0])
 
 
 def has_key(m: Column, key: str) -> Column:
@@ -44,16 +39,6 @@ def key_or_default(m: Column, key: str, default) -> Column:
     return F.when(has_key(m, key), m[key]).otherwise(F.lit(default))
 
 
-def key_state(m: Column, key: str) -> Column:
-    """'absent', 'null' or 'present' for an object; null for a non-object."""
-    return (
-        F.when(m.isNull(), F.lit(None))
-        .when(~has_key(m, key), F.lit("absent"))
-        .when(m[key].isNull(), F.lit("null"))
-        .otherwise(F.lit("present"))
-    )
-
-
 def nonempty_key(m: Column, key: str) -> Column:
     """The key's value when present, not null and not the empty string."""
     v = m[key]
@@ -67,7 +52,7 @@ def integer_value(c: Column) -> Column:
 
 def number_value(c: Column) -> Column:
     """A JSON number (or numeric text) as double, else null."""
-    return F.when(c.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"), c.try_cast("double"))
+    return F.when(c.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), c.try_cast("double"))
 
 
 def with_parsed(df: DataFrame, payload: str = "payload", name: str = "obj") -> DataFrame:

@@ -42,8 +42,12 @@ def text_length(c: Column) -> Column:
 
 
 def words(c: Column) -> Column:
-    """Lower-cased words of a text, in order, repeats kept."""
-    return F.regexp_extract_all(F.lower(c), F.lit(WORD_PATTERN), 0)
+    """Lower-cased words of a text, in order, repeats kept.
+
+    Words are cut first: lower-casing a letter such as the dotted capital I
+    adds a combining mark, which would split the word.
+    """
+    return F.transform(F.regexp_extract_all(c, F.lit(WORD_PATTERN), 0), F.lower)
 
 
 def star_label(rating: Column) -> Column:

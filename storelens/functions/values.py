@@ -6,17 +6,17 @@ from pyspark.sql import Column, functions as F
 from pyspark.sql.types import NumericType, StringType
 
 # A plain decimal number such as 4, 4.0, 4.5 or .5, optionally signed.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # An ISO day, optionally followed by 'T' or a space, a time of day and a
 # UTC offset (Z, +03, -05:00 or -0500).
 ISO_DAY_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
+    r"([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
 )
 
 # The review time format of store payloads: day, 'T' or space, HH:MM:SS.
-REVIEW_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+REVIEW_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def decimal_or_null(c: Column) -> Column:

@@ -28,11 +28,14 @@ def approx_length_quantiles(processed: DataFrame, accuracy: int = 10_000) -> Dat
                       for i, name in enumerate(("p10", "p50", "p90"))]))
 
 
-def stratified_sample(processed: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Each row kept independently with probability ``fraction``.
-
-    The same fraction in every bank makes per-row Bernoulli sampling a
-    stratified sample; no per-stratum fractions need collecting. For a
-    fixed seed and input layout the same rows come back.
+def stratified_sample(rows: DataFrame, fraction: float = 0.01, seed: int = 17,
+                      record: tuple[str, ...] = ("export_file", "line_no")) -> DataFrame:
+    """Each row kept with probability ``fraction``.
+
+    The same fraction in every bank makes the sample stratified. The draw is
+    a hash of ``seed`` and the columns that identify the ``record``, so the
+    same rows come back however the table is laid out; a record that was
+    read twice is kept or left as a whole.
     """
-    return processed.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *record), 11) / float(1 << 53)
+    return rows.where(draw < fraction)

@@ -152,14 +152,16 @@ def app_score_changes(history: DataFrame) -> DataFrame:
 
 
 # An install label: digits in comma-separated groups of three, then '+'.
-INSTALLS_PATTERN = r"^[0-9]{1,3}(,[0-9]{3})*\+$|^[0-9]+\+$"
+INSTALLS_PATTERN = r"^[0-9]{1,3}(,[0-9]{3})*\+\z|^[0-9]+\+\z"
+# The key holds a JSON string, not a number.
+INSTALLS_TEXT = r'"installs"\s*:\s*"'
 
 
 def installs_lower_bound(app_payloads: DataFrame) -> DataFrame:
     """Each distinct install label, its snapshot count and its numeric lower bound."""
     rows = with_object(app_payloads)
     label = F.col("obj")["installs"]
-    counted = (rows.where(label.isNotNull()).groupBy(label.alias("installs"))
+    counted = (rows.where(label.isNotNull() & F.col("payload").rlike(INSTALLS_TEXT)).groupBy(label.alias("installs"))
                .agg(F.count(F.lit(1)).alias("snapshots")))
     digits = F.regexp_replace(F.col("installs"), "[,+]", "")
     return counted.select("installs", "snapshots",

@@ -93,7 +93,7 @@ RAW_REVIEW_ORDER = ["review_id", "review_text", "rating", "review_date", "user_n
 
 
 def ingest_reviews_timed(payloads: DataFrame, registry: DataFrame, lang: str = DEFAULT_LANG,
-                         country: str = DEFAULT_COUNTRY, n: int = DEFAULT_COUNT,
+                         country: str = DEFAULT_COUNTRY, n: int | None = DEFAULT_COUNT,
                          source: str = SOURCE_LABEL) -> DataFrame:
     """Raw reviews plus ``package_id`` and the parsed ``review_time``."""
     rows = with_object(registered(in_locale(payloads, lang, country), registry))
@@ -105,13 +105,13 @@ def ingest_reviews_timed(payloads: DataFrame, registry: DataFrame, lang: str = D
         *flatten_review(obj, F.col("fetched_at"), source),
     )
     latest = latest_copy_per_review(flat).drop("__rid", "fetched_at", "landed_at")
-    return newest_per_app(latest, n)
+    return latest if n is None else newest_per_app(latest, n)
 
 
 def ingest_reviews(payloads: DataFrame, registry: DataFrame, lang: str = DEFAULT_LANG,
-                   country: str = DEFAULT_COUNTRY, n: int = DEFAULT_COUNT,
+                   country: str = DEFAULT_COUNTRY, n: int | None = DEFAULT_COUNT,
                    source: str = SOURCE_LABEL) -> DataFrame:
-    """The raw review table: newest ``n`` reviews per registered app in one locale."""
+    """The raw review table: newest ``n`` (None: all) reviews per registered app in one locale."""
     return ingest_reviews_timed(payloads, registry, lang, country, n, source).select(*RAW_REVIEW_ORDER)
 
 

@@ -215,17 +215,12 @@ def cast_failure_counts(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS)
     entries = []
     for name, unreadable in checks.items():
         v = null_if_token(F.col(name).cast("string"), tokens)
-        entries.append(F.struct(
-            F.lit(name).alias("column_name"),
-            v.isNotNull().alias("present"),
-            F.when(unreadable(v), v).alias("failed_value"),
-        ))
-    exploded = raw.select(F.inline(F.array(*entries)))
-    return exploded.groupBy("column_name").agg(
-        F.count_if("present").alias("present"),
-        F.count("failed_value").alias("failures"),
-        F.count_distinct("failed_value").alias("distinct_failures"),
-    )
+        failed = F.when(unreadable(v), v)
+        entries.append(F.struct(F.lit(name).alias("column_name"), F.count(v).alias("present"),
+                                F.count(failed).alias("failures"),
+                                F.count_distinct(failed).alias("distinct_failures")))
+    # One aggregate without groups, so an empty table also gives a row per column.
+    return raw.agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
 
 
 def duplicate_export_rows(raw: DataFrame) -> DataFrame:

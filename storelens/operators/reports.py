@@ -91,11 +91,13 @@ def row_count(df: DataFrame) -> DataFrame:
 def reviewer_repeat_rate(processed: DataFrame, anonymous: str = "Anonymous") -> DataFrame:
     """Per bank code: named reviewers, those with several reviews, and their share.
 
-    The placeholder name for missing reviewers is left out, since it stands
-    for many people.
+    A review exported or read several times counts once; a reviewer's records
+    without a review id count as one review. The placeholder name for missing
+    reviewers is left out, since it stands for many people.
     """
     named = processed.where(F.col("user_name") != anonymous)
-    per_user = named.groupBy("bank_code", "user_name").agg(F.count(F.lit(1)).alias("n"))
+    per_user = named.groupBy("bank_code", "user_name").agg(
+        (F.count_distinct("review_id") + F.max(F.col("review_id").isNull().cast("int"))).alias("n"))
     return (per_user.groupBy("bank_code")
             .agg(F.count(F.lit(1)).alias("reviewers"),
                  F.count_if(F.col("n") > 1).alias("repeat_reviewers"))

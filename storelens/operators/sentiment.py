@@ -49,10 +49,6 @@ def fit(train: DataFrame) -> PipelineModel:
     return text_classifier().fit(train.select("review_text", F.col("label").cast("double").alias("label")))
 
 
-def positive_probability(model: PipelineModel, df: DataFrame) -> F.Column:
-    return vector_to_array(F.col("probability"))[1]
-
-
 def rating_from_text(processed: DataFrame) -> DataFrame:
     """Held-out reviews (id ending in a to d) scored by a model trained on the rest."""
     data = labelled(processed.where(F.col("review_id").isNotNull()))

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from storelens import schemas
-from storelens.operators import cleaning, ingest
+from storelens.operators import cleaning, ingest, quality
 from storelens.session import new_work_dir
 from storelens.sources import csv_io
 from storelens.sources.tables import read_table
@@ -26,8 +26,15 @@ PROCESSED_WITH_SOURCE = T.StructType(
 # -- raw and processed review tables ------------------------------------------------
 
 def write_raw_reviews(raw_reviews: DataFrame, path: str) -> bool:
-    """Replace the raw review CSV table; nothing is written when no rows remain."""
-    return csv_io.write_csv(raw_reviews, path, skip_empty=True)
+    """Replace the raw review CSV table; nothing is written when no rows remain.
+
+    The rows are stored once in the shared folder, so looking whether there
+    are any does not run the ingest a second time.
+    """
+    spark = raw_reviews.sparkSession
+    staged = new_work_dir(spark, "collected_reviews")
+    raw_reviews.write.parquet(staged)
+    return csv_io.write_csv(spark.read.schema(raw_reviews.schema).parquet(staged), path, skip_empty=True)
 
 
 def write_app_info(app_info: DataFrame, path: str) -> bool:
@@ -70,6 +77,32 @@ def ingest_app_info_job(spark: SparkSession, data_dir: str, output_path: str, **
     return write_app_info(info, output_path)
 
 
+def preprocess_saved_reviews(spark: SparkSession, raw_path: str, output_path: str,
+                             report_path: str | None = None) -> None:
+    """Clean the raw review CSV that a collection saved; then write the quality report of this run."""
+    raw = csv_io.read_csv(spark, raw_path, schemas.RAW_REVIEWS, required=cleaning.REQUIRED_COLUMNS)
+    write_processed_reviews(cleaning.preprocess(raw), output_path)
+    if report_path:
+        quality.quality_report(raw).write.mode("overwrite").parquet(report_path)
+
+
+def collect_clean_report(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
+    """Collect, save, clean what was saved, save that, report: the whole run over landed payloads.
+
+    Writes app_info, raw_reviews, processed_reviews and quality_report below
+    ``work_path`` and returns the processed reviews, read back. All reviews
+    of registered apps count, not only the newest. When nothing was
+    collected, earlier raw reviews stay and nothing is cleaned.
+    """
+    base = work_path or new_work_dir(spark, "collect_clean_report")
+    processed = f"{base}/processed_reviews"
+    ingest_app_info_job(spark, data_dir, f"{base}/app_info")
+    if not ingest_reviews_job(spark, data_dir, f"{base}/raw_reviews", n=None):
+        return spark.createDataFrame([], schemas.PROCESSED_REVIEWS)
+    preprocess_saved_reviews(spark, f"{base}/raw_reviews", processed, f"{base}/quality_report")
+    return csv_io.read_csv(spark, processed, schemas.PROCESSED_REVIEWS)
+
+
 def _written_or_empty(spark: SparkSession, wrote: bool, path: str, schema: T.StructType) -> DataFrame:
     if not wrote:
         return spark.createDataFrame([], schema)
@@ -145,7 +178,11 @@ def incremental_preprocess_files(spark: SparkSession, raw: DataFrame, output_pat
         batch = pending[start:start + files_per_batch]
         rows = raw.where(F.col("export_file").isin(batch))
         processed = cleaning.preprocess(rows, keep=["export_file", "line_no"])
-        (processed.withColumn("file_key", file_key(F.col("export_file")))
+        # A row without line number marks each file, so that a file whose rows
+        # are all dropped now still replaces the rows it had before.
+        marks = spark.createDataFrame([(f,) for f in batch], "export_file string")
+        (processed.unionByName(marks, allowMissingColumns=True)
+         .withColumn("file_key", file_key(F.col("export_file")))
          .select(*schemas.PROCESSED_COLUMNS, "export_file", "line_no", "file_key")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_key").parquet(output_path))
@@ -156,7 +193,7 @@ def incremental_preprocess_files(spark: SparkSession, raw: DataFrame, output_pat
 
 def read_processed_files(spark: SparkSession, output_path: str) -> DataFrame:
     schema = T.StructType(PROCESSED_WITH_SOURCE.fields + [T.StructField("file_key", T.StringType(), True)])
-    return spark.read.schema(schema).parquet(output_path).drop("file_key")
+    return spark.read.schema(schema).parquet(output_path).where("line_no is not null").drop("file_key")
 
 
 def incremental_preprocess(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import approx, trends, wording
+from storelens.operators import approx, cleaning, trends, wording
 from storelens.plans.exports import processed_reviews
+from storelens.sources.tables import read_table
 
 
 def top_words_per_bank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,8 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.stratified_sample(processed_reviews(spark, data_dir))
+    processed = cleaning.preprocess(read_table(spark, data_dir, "review_exports"), keep=["export_file", "line_no"])
+    return approx.stratified_sample(processed).drop("export_file", "line_no")
 
 
 def rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ cannot be split, so parallelism comes from the number of part files.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from storelens.sources.tables import MissingColumnsError
@@ -53,6 +55,19 @@ def write_csv(df: DataFrame, path: str, skip_empty: bool = False) -> bool:
     return True
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files of a CSV folder, grouped by their first line.
+
+    Spark binds a whole folder by the header of one file, which would swap
+    columns in files that order them differently.
+    """
+    lines = (spark.read.text(path).where("_metadata.file_block_start = 0")
+             .select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"),
+                     "value"))
+    headers = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    return [row["files"] for row in headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()]
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
              required: list[str] | None = None) -> DataFrame:
     """Read a headed CSV folder, binding declared columns by header name.
@@ -61,7 +76,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
     missing from the header are left out. Values are cast from text to the
     declared types.
     """
-    text = spark.read.options(**READ_OPTIONS).csv(path)
+    parts = [spark.read.options(**READ_OPTIONS).csv(files) for files in files_by_header(spark, path)]
+    text = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts \
+        else spark.read.options(**READ_OPTIONS).csv(path)
     present = set(text.columns)
     missing = [c for c in (required or []) if c not in present]
     if missing:

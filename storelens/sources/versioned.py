@@ -27,18 +27,6 @@ def latest_version(spark: SparkSession, path: str) -> int | None:
     return None if row is None or row["v"] is None else int(row["v"])
 
 
-def read_version(spark: SparkSession, path: str, schema: T.StructType, version: int | None) -> DataFrame:
-    """The table at ``version`` (empty with ``schema`` when None)."""
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/{VERSION}={version}")
-
-
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write ``df`` as ``version``; rewriting the same version is idempotent."""
-    df.write.mode("overwrite").parquet(f"{path}/{VERSION}={version}")
-
-
 class BucketedVersionedTable:
     """A keyed table split into hash buckets, each with its own versions.
 

@@ -5,7 +5,8 @@ import math
 from pyspark.sql import functions as F
 
 from storelens.operators import approx, wording
-from storelens.plans.exports import processed_reviews
+from storelens.operators import cleaning
+from storelens.plans.exports import processed_reviews, raw_exports
 
 
 def test_distinct_reviewers_within_error(spark, data_dir):
@@ -57,10 +58,11 @@ def test_top_words_within_error(spark, data_dir):
 
 
 def test_stratified_sample_bounds_and_reproducible(spark, data_dir):
-    processed = processed_reviews(spark, data_dir)
+    processed = cleaning.preprocess(raw_exports(spark, data_dir), keep=["export_file", "line_no"])
     f = 0.01
     a = approx.stratified_sample(processed, f, seed=11)
-    assert sorted(a.collect()) == sorted(approx.stratified_sample(processed, f, seed=11).collect())
+    relaid = processed.repartition(7, "user_name")
+    assert sorted(a.collect()) == sorted(approx.stratified_sample(relaid, f, seed=11).collect())
     population = {}
     for r in processed.collect():
         population[tuple(r)] = population.get(tuple(r), 0) + 1

@@ -10,7 +10,7 @@ from storelens.functions.values import decimal_or_null, iso_day, review_time, tr
 
 DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
 ISO = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})"
-                 r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?")
+                 r"([T ]([0-9]{2}):([0-9]{2})(:([0-9]{2})(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?")
 TIME = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})")
 
 
@@ -23,6 +23,7 @@ def py_day(s):
     if not m:
         return None
     try:
+        datetime.time(int(m[5] or 0), int(m[6] or 0), int(m[8] or 0))  # the time of day must exist
         return datetime.date(int(m[1]), int(m[2]), int(m[3]))
     except ValueError:
         return None
