@@ -209,12 +209,44 @@ def reply_templates(current: DataFrame, k: int = 5) -> DataFrame:
     """
     replied = current.where(F.col("reply_content").isNotNull() & (F.col("reply_content") != ""))
     counts = replied.groupBy("package_id", "reply_content").agg(F.count(F.lit(1)).alias("replies"))
-    per_app = Window.partitionBy("package_id")
+    # Totals are summed apart, so each task passes on only its top texts of an app.
+    totals = counts.groupBy("package_id").agg(F.sum("replies").alias("total"))
     ranked = Window.partitionBy("package_id").orderBy(F.col("replies").desc(), F.col("reply_content").asc())
-    return (counts.withColumn("share", F.col("replies") / F.sum("replies").over(per_app))
-            .withColumn("rank", F.row_number().over(ranked).cast("int"))
-            .where(F.col("rank") <= k)
-            .select("package_id", "rank", "reply_content", "replies", "share"))
+    return (counts.withColumn("rank", F.row_number().over(ranked).cast("int"))
+            .where(F.col("rank") <= k).join(totals, "package_id")
+            .select("package_id", "rank", "reply_content", "replies", (F.col("replies") / F.col("total")).alias("share")))
+
+
+# The key holds a non-empty JSON string.
+VERSION_TEXT = r'"version"\s*:\s*"[^"]'
+
+
+def release_impact(reviews: DataFrame, app_payloads: DataFrame, registry: DataFrame, lang: str = DEFAULT_LANG,
+                   country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Reviews and mean rating while each release was an app's current one.
+
+    A release is a stretch of snapshots with the same version, from its first
+    snapshot until the next release. ``reviews`` needs package_id, review_at
+    and rating. Each review looks its release up in the short list of its
+    app's release times, so it is never paired with all of them.
+    """
+    snapshots = with_object(in_locale(app_payloads, lang, country).where(F.col("payload").rlike(VERSION_TEXT))
+                            .join(registry.select("package_id"), "package_id", "left_semi"))
+    by_time = Window.partitionBy("package_id").orderBy("released_at")
+    version = F.col("obj")["version"].alias("app_version")
+    releases = (snapshots.select("package_id", F.col("fetched_at").alias("released_at"), version)
+                .withColumn("before", F.lag("app_version").over(by_time))
+                .where("before is null or before != app_version").drop("before"))
+    times = releases.groupBy("package_id").agg(F.array_sort(F.collect_list("released_at")).alias("times"))
+    begun = F.filter("times", lambda t: t <= F.col("review_at"))
+    rated = (reviews.where("review_at is not null").join(times, "package_id")
+             .select("package_id", F.try_element_at(begun, F.lit(-1)).alias("released_at"), "rating")
+             .groupBy("package_id", "released_at")
+             .agg(F.count("*").alias("reviews"), F.avg("rating").alias("avg_rating")))
+    change = F.col("avg_rating") - F.lag("avg_rating").over(by_time)
+    return releases.join(rated, ["package_id", "released_at"], "left").select(
+        "package_id", "released_at", "app_version", F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews"),
+        "avg_rating", change.alias("rating_change"))
 
 
 def version_adoption(current: DataFrame) -> DataFrame:

@@ -66,12 +66,12 @@ def copies_to_state(copies: DataFrame) -> DataFrame:
 def merge_states(states: DataFrame) -> DataFrame:
     """Combine any number of states per review into one.
 
-    The newest version is the max of (last_fetched_at, latest_landed_at,
-    values), a total order, so the winner never depends on arrival order.
+    The newest version is the max of (last_fetched_at, latest_landed_at, a
+    hash of the values, the values), a total order, so the winner never depends on arrival order.
     Run-id sets are small (one entry per fetch of a review).
     """
-    newest = F.max(F.struct("last_fetched_at", "latest_landed_at", "bank_code", "bank_name",
-                            *VALUE_COLUMNS)).alias("v")
+    newest = F.max(F.struct("last_fetched_at", "latest_landed_at", F.xxhash64(*VALUE_COLUMNS).alias("tie"),
+                            "bank_code", "bank_name", *VALUE_COLUMNS)).alias("v")
     merged = states.groupBy("package_id", "review_id").agg(
         newest,
         F.min("first_fetched_at").alias("first_fetched_at"),
@@ -97,6 +97,19 @@ def current_reviews(payloads: DataFrame, registry: DataFrame, lang: str = DEFAUL
     return state_to_current(merge_states(copies_to_state(review_copies(payloads, registry, lang, country))))
 
 
+def newest_values(payloads: DataFrame, registry: DataFrame, columns: list[str], lang: str = DEFAULT_LANG,
+                  country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Only ``columns`` of the current-review table, with package_id and review_id.
+
+    The other values, review texts above all, are not shuffled; a hash of
+    them breaks ties just as in :func:`merge_states`.
+    """
+    copies = review_copies(payloads, registry, lang, country)
+    newest = F.max(F.struct("fetched_at", "landed_at", F.xxhash64(*VALUE_COLUMNS).alias("tie"), *columns))
+    return (copies.groupBy("package_id", "review_id").agg(newest.alias("v"))
+            .select("package_id", "review_id", *[F.col(f"v.{c}").alias(c) for c in columns]))
+
+
 def current_table(spark: SparkSession, table_path: str, buckets: int = 16) -> versioned.BucketedVersionedTable:
     """The stored current-review table, bucketed by (package_id, review_id)."""
     return versioned.BucketedVersionedTable(spark, table_path, STATE_SCHEMA,

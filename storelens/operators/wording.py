@@ -85,8 +85,8 @@ def repeated_texts(processed: DataFrame) -> DataFrame:
               .groupBy("bank_code", "__t")
               .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("review_id").alias("distinct_ids"))
               .where(F.col("distinct_ids") >= 2))
-    texts = processed.select(F.col("bank_code").alias("__b"), "review_text", digest.alias("__d"))
-    same = (groups["bank_code"].eqNullSafe(texts["__b"])) & (groups["__t"] == texts["__d"])
-    found = texts.join(groups, same, "left_semi").dropDuplicates(["__b", "__d"])
+    # Copies of a common text are dropped by every task before they are shuffled.
+    found = (processed.select(F.col("bank_code").alias("__b"), "review_text", digest.alias("__d"))
+             .dropDuplicates(["__b", "__d"]))
     back = (groups["bank_code"].eqNullSafe(found["__b"])) & (groups["__t"] == found["__d"])
     return groups.join(found, back).select("bank_code", "review_text", "rows", "distinct_ids")

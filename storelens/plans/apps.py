@@ -9,9 +9,10 @@ from storelens.session import new_work_dir
 from storelens.sources.tables import read_table
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current.current_reviews(read_table(spark, data_dir, "review_payloads"),
-                                   read_table(spark, data_dir, "app_registry"))
+def _current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The named columns of the current reviews."""
+    return current.newest_values(read_table(spark, data_dir, "review_payloads"),
+                                 read_table(spark, data_dir, "app_registry"), list(columns))
 
 
 def _app_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,33 +30,34 @@ def upsert_current_reviews(spark: SparkSession, data_dir: str, table_path: str |
 
 
 def coverage_vs_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return apps.coverage_vs_store(_current(spark, data_dir), _app_info(spark, data_dir),
+    return apps.coverage_vs_store(_current(spark, data_dir, "bank_code"), _app_info(spark, data_dir),
                                   read_table(spark, data_dir, "app_registry"))
 
 
 def rating_vs_store_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return apps.rating_vs_store_score(_current(spark, data_dir), _app_info(spark, data_dir),
+    return apps.rating_vs_store_score(_current(spark, data_dir, "rating"), _app_info(spark, data_dir),
                                       read_table(spark, data_dir, "app_registry"))
 
 
 def reviews_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return apps.reviews_by_hour(_current(spark, data_dir))
+    return apps.reviews_by_hour(_current(spark, data_dir, "review_at", "rating"))
 
 
 def rating_by_app_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    return apps.rating_by_app_version(_current(spark, data_dir))
+    return apps.rating_by_app_version(_current(spark, data_dir, "app_version", "review_at", "rating"))
 
 
 def reply_rate_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return apps.reply_rate_by_bank(_current(spark, data_dir))
+    return apps.reply_rate_by_bank(_current(spark, data_dir, "bank_code", "reply_content", "review_at",
+                                            "replied_at"))
 
 
 def top_helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return apps.top_helpful_reviews(_current(spark, data_dir))
+    return apps.top_helpful_reviews(_current(spark, data_dir, "thumbs_up", "rating"))
 
 
 def store_histogram_vs_collected(spark: SparkSession, data_dir: str) -> DataFrame:
-    return apps.store_histogram_vs_collected(_current(spark, data_dir),
+    return apps.store_histogram_vs_collected(_current(spark, data_dir, "rating"),
                                              read_table(spark, data_dir, "app_payloads"),
                                              read_table(spark, data_dir, "app_registry"))
 
@@ -81,11 +83,17 @@ def app_metadata_versions(spark: SparkSession, data_dir: str, table_path: str |
 
 
 def reply_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return apps.reply_templates(_current(spark, data_dir))
+    return apps.reply_templates(_current(spark, data_dir, "reply_content"))
 
 
 def version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    return apps.version_adoption(_current(spark, data_dir))
+    return apps.version_adoption(_current(spark, data_dir, "app_version", "review_at"))
+
+
+def release_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average rating of the reviews written while each app release was current."""
+    return apps.release_impact(_current(spark, data_dir, "review_at", "rating"),
+                               read_table(spark, data_dir, "app_payloads"), read_table(spark, data_dir, "app_registry"))
 
 
 def rating_after_reply(spark: SparkSession, data_dir: str) -> DataFrame:
