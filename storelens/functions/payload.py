@@ -24,7 +24,9 @@ def parse_object(payload: Column) -> Column:
     body = F.trim(payload, F.lit(JSON_WHITESPACE))
     elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>")
     braces = F.startswith(body, F.lit("{")) & F.endswith(body, F.lit("}"))
-    return F.when(braces & (F.size(elements) == 1), elements[0])
+    # The filter names ``elements`` once, so the payload is parsed once.
+    single = F.get(F.filter(F.array(elements), lambda e: F.size(e) == 1), F.lit(0))
+    return F.when(braces, single[0])
 
 
 def has_key(m: Column, key: str) -> Column:
