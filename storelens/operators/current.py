@@ -110,31 +110,21 @@ def newest_values(payloads: DataFrame, registry: DataFrame, columns: list[str],
             .select("package_id", "review_id", *[F.col(f"v.{c}").alias(c) for c in columns]))
 
 
-def current_table(spark: SparkSession, table_path: str, buckets: int = 16) -> versioned.BucketedVersionedTable:
-    """The stored current-review table, bucketed by (package_id, review_id)."""
-    return versioned.BucketedVersionedTable(spark, table_path, STATE_SCHEMA,
-                                            ["package_id", "review_id"], buckets)
+def current_table(spark: SparkSession, table_path: str) -> versioned.MergedTable:
+    """The stored current-review table."""
+    return versioned.MergedTable(spark, table_path, STATE_SCHEMA, merge_states)
 
 
-def upsert_into(spark: SparkSession, updates: DataFrame, table_path: str,
-                base_version: int | None = None, new_version: int | None = None,
-                buckets: int = 16) -> int:
-    """Merge review copies into the stored current table; returns the version written.
+def upsert_into(spark: SparkSession, updates: DataFrame, table_path: str, version: int | None = None) -> None:
+    """Merge review copies into the stored current table.
 
-    ``updates`` are copies as produced by :func:`review_copies`. Only the
-    hash buckets the copies fall in are read and rewritten. A copy with a
+    ``updates`` are copies as produced by :func:`review_copies`. A copy with a
     newer fetched_at replaces the stored row, an older one never does, and
     repeating an upsert of the same copies changes nothing.
     """
-    table = current_table(spark, table_path, buckets)
-    if base_version is None:
-        base_version = table.latest_version()
-    if new_version is None:
-        new_version = 0 if base_version is None else base_version + 1
-    table.merge(copies_to_state(updates), merge_states, base_version, new_version)
-    return new_version
-
-
-def read_current(spark: SparkSession, table_path: str, version: int | None = None) -> DataFrame:
-    """Public columns of the stored current table (latest version by default)."""
-    return state_to_current(current_table(spark, table_path).read(version))
+    current_table(spark, table_path).merge(copies_to_state(updates), version)
+
+
+def read_current(spark: SparkSession, table_path: str) -> DataFrame:
+    """Public columns of the stored current table."""
+    return state_to_current(current_table(spark, table_path).read())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import apps, current, ingest
+from storelens.operators import apps, current, history, ingest
 from storelens.session import new_work_dir
 from storelens.sources.tables import read_table
 
@@ -25,8 +25,17 @@ def upsert_current_reviews(spark: SparkSession, data_dir: str, table_path: str |
     path = table_path or new_work_dir(spark, "current_reviews")
     copies = current.review_copies(read_table(spark, data_dir, "review_payloads"),
                                    read_table(spark, data_dir, "app_registry"))
-    version = current.upsert_into(spark, copies, path)
-    return current.read_current(spark, path, version)
+    current.upsert_into(spark, copies, path)
+    return current.read_current(spark, path)
+
+
+def review_history(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Add every landed review copy to the review_history table and read its versions."""
+    path = table_path or new_work_dir(spark, "review_history")
+    copies = current.review_copies(read_table(spark, data_dir, "review_payloads"),
+                                   read_table(spark, data_dir, "app_registry"))
+    history.add_copies(spark, copies, path)
+    return history.read_history(spark, path)
 
 
 def coverage_vs_store(spark: SparkSession, data_dir: str) -> DataFrame:

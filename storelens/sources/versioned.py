@@ -1,14 +1,14 @@
-"""A Parquet table kept as numbered versions, one folder per committed write.
+"""Keyed Parquet tables that take in small batches cheaply.
 
-``<path>/version=<n>/`` holds the whole table as of version ``n``. A write
-produces version ``n + 1`` from version ``n``; Spark's output committer
-publishes a version folder only when its job succeeds, so readers never
-see a half-written version and a failed write can simply be repeated.
-Older versions stay readable until an operator removes them.
+A batch is stored as it came, combined only with itself; readers combine all
+batches. Now and then everything so far is stored combined, and readers start
+from there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -16,83 +16,72 @@ VERSION = "version"
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Highest committed version number, or None for a new table."""
+    """Highest ``version=<n>`` with rows below ``path``, or None."""
     try:
-        listed = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    if VERSION not in listed.columns:
+        return spark.read.parquet(path).agg(F.max(VERSION)).first()[0]
+    except AnalysisException:  # nothing written yet
         return None
-    row = listed.select(F.max(VERSION).alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
 
 
-class BucketedVersionedTable:
-    """A keyed table split into hash buckets, each with its own versions.
+class MergedTable:
+    """A table whose rows for one key combine into one, whenever they arrived.
 
-    Layout: ``<path>/data/v=<n>/bucket=<b>/`` holds bucket ``b`` as written by
-    version ``n``; ``<path>/manifest/v=<n>/`` lists, for every bucket, the
-    version holding its current rows. A merge reads only the buckets its
-    updates touch, writes those buckets as the new version and then a new
-    manifest, so its cost follows the batch, not the table. A merge repeated
-    after a failure rewrites the same version from the same inputs.
+    ``combine`` maps rows of ``schema`` to merged rows of ``schema``. It must
+    not matter in which order or grouping it is applied.
 
-    Size ``buckets`` so one bucket is a comfortable task (a few hundred MB);
-    reads list one folder per bucket.
+    Layout: ``batches/version=<n>`` holds batch ``n`` alone, so a merge writes
+    as much as the batch holds. ``compacted/version=<n>`` holds all batches up
+    to ``n``, and ``compactions`` lists the complete ones. Every
+    ``compact_every``-th batch makes one. Batches and compactions older than the
+    newest compaction are no longer read and may be deleted once readers
+    that started before it have ended. A repeated batch overwrites itself.
     """
 
-    MANIFEST = T.StructType([T.StructField("bucket", T.IntegerType(), False),
-                             T.StructField("data_version", T.IntegerType(), False)])
-
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 keys: list[str], buckets: int = 64):
-        self.spark, self.path, self.schema, self.keys, self.buckets = spark, path, schema, keys, buckets
-
-    def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def latest_version(self) -> int | None:
-        return latest_version(self.spark, f"{self.path}/manifest")
-
-    def manifest(self, version: int | None) -> list[tuple[int, int]]:
-        if version is None:
-            return []
-        rows = self.spark.read.schema(self.MANIFEST).parquet(f"{self.path}/manifest/{VERSION}={version}")
-        return [(r["bucket"], r["data_version"]) for r in rows.collect()]
-
-    def _read(self, entries: list[tuple[int, int]]) -> DataFrame:
-        paths = [f"{self.path}/data/{VERSION}={v}/bucket={b}" for b, v in entries]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The whole table as of ``version`` (latest by default)."""
+                 combine: Callable[[DataFrame], DataFrame], compact_every: int = 100):
+        self.spark, self.path, self.schema, self.combine = spark, path, schema, combine
+        self.compact_every = compact_every
+
+    def _stored(self, folder: str) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField(VERSION, T.LongType())])
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
+    def _compacted(self) -> int | None:
+        return latest_version(self.spark, f"{self.path}/compactions")
+
+    def next_version(self) -> int:
+        known = [latest_version(self.spark, f"{self.path}/batches"), self._compacted()]
+        return max([v for v in known if v is not None], default=-1) + 1
+
+    def batch(self, version: int) -> DataFrame:
+        """The combined rows of one batch."""
+        return self._stored("batches").where(F.col(VERSION) == version).drop(VERSION)
+
+    def read(self) -> DataFrame:
+        """The whole table."""
+        base, rows = self._compacted(), self._stored("batches")
+        if base is not None:
+            rows = rows.where(F.col(VERSION) > base).unionByName(
+                self._stored("compacted").where(F.col(VERSION) == base))
+        return self.combine(rows.drop(VERSION))
+
+    def merge(self, updates: DataFrame, version: int | None = None) -> int:
+        """Add a batch, by default after all others; returns its version."""
         if version is None:
-            version = self.latest_version()
-        return self._read(self.manifest(version))
-
-    def merge(self, updates: DataFrame, combine, base_version: int | None, new_version: int) -> DataFrame:
-        """Write ``new_version`` = ``combine(base rows of touched buckets + updates)``.
-
-        ``combine`` maps a DataFrame in the table schema to merged rows in
-        the same schema; it must be associative and idempotent over rows.
-        Returns the updates as materialised for the merge, for callers that
-        need them again.
-        """
-        # The updates are used twice (touched buckets, merge input), so they
-        # are written once to the checkpoint folder rather than recomputed.
-        from storelens.session import ensure_spark_checkpoint_dir
-
-        ensure_spark_checkpoint_dir(self.spark)
-        keyed = updates.withColumn("__bucket", self.bucket_of()).checkpoint(eager=True)
-        touched = sorted(r[0] for r in keyed.select("__bucket").distinct().collect())
-        current = dict(self.manifest(base_version))
-        base = self._read([(b, current[b]) for b in touched if b in current])
-        merged = combine(base.unionByName(keyed.drop("__bucket"))).withColumn("bucket", self.bucket_of())
-        (merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-         .parquet(f"{self.path}/data/{VERSION}={new_version}"))
-        current.update({b: new_version for b in touched})
-        self.spark.createDataFrame(sorted(current.items()), self.MANIFEST).coalesce(1) \
-            .write.mode("overwrite").parquet(f"{self.path}/manifest/{VERSION}={new_version}")
-        return keyed.drop("__bucket")
+            version = self.next_version()
+        self.combine(updates).write.mode("overwrite").parquet(f"{self.path}/batches/{VERSION}={version}")
+        if (version + 1) % self.compact_every == 0:
+            self.compact(version)
+        return version
+
+    def compact(self, version: int) -> None:
+        """Store everything up to ``version`` combined, unless that was done before."""
+        base = self._compacted()
+        if base is not None and base >= version:
+            return
+        self.read().write.mode("overwrite").parquet(f"{self.path}/compacted/{VERSION}={version}")
+        self.spark.createDataFrame([(version,)], f"{VERSION} long").coalesce(1) \
+            .write.mode("append").parquet(f"{self.path}/compactions")
