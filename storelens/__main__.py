@@ -60,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--data", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--ledger", required=True)
-    p.add_argument("--files-per-batch", type=int, default=8)
+    p.add_argument("--commits", type=int, default=1, help="steps after which finished files are recorded")
 
     p = sub.add_parser("report", help="run a query by name")
     p.add_argument("name")
@@ -95,7 +95,7 @@ def main(argv: list[str] | None = None) -> int:
             raise SystemExit("preprocess needs --data or --raw")
     elif args.command == "incremental":
         jobs.incremental_preprocess_files(spark, read_table(spark, args.data, "review_exports"),
-                                          args.out, args.ledger, files_per_batch=args.files_per_batch)
+                                          args.out, args.ledger, commits=args.commits)
     elif args.command == "report":
         df = find_query(args.name)(spark, args.data)
         if args.out:

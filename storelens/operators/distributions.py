@@ -13,6 +13,8 @@ import math
 
 from pyspark.sql import DataFrame, functions as F
 
+from storelens.session import materialize
+
 BINS = 50
 GRID_POINTS = 200
 
@@ -23,18 +25,6 @@ def length_counts(processed: DataFrame) -> DataFrame:
             .groupBy("bank_code", "text_length").agg(F.count(F.lit(1)).alias("n")))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a small intermediate table to the shared checkpoint folder.
-
-    Cuts the lineage so the plan above it is computed once, and survives
-    lost executors (unlike a cache).
-    """
-    from storelens.session import ensure_spark_checkpoint_dir
-
-    ensure_spark_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _bounds(counts: DataFrame) -> DataFrame:
     # A global aggregate: exactly one row, so joining it never grows.
     return counts.agg(F.min("text_length").alias("lo"), F.max("text_length").alias("hi"))

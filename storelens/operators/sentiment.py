@@ -8,6 +8,8 @@ megabytes of coefficients whatever the review volume.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer
@@ -59,13 +61,26 @@ def rating_from_text(processed: DataFrame) -> DataFrame:
                          vector_to_array(F.col("probability"))[1].alias("p_positive"))
 
 
-def review_sentiment(processed: DataFrame, positive: float = 0.6, negative: float = 0.4) -> DataFrame:
-    """Every processed review with a sentiment score in [0, 1] and a label."""
-    model = fit(labelled(processed))
-    score = vector_to_array(F.col("probability"))[1]
-    scored = model.transform(processed).withColumn("sentiment_score", score)
-    return scored.select(
+def review_sentiment(processed: DataFrame, positive: float = 0.6, negative: float = 0.4,
+                     folds: int = 2) -> DataFrame:
+    """Every processed review with a sentiment score in [0, 1] and a label.
+
+    Reviews fall into ``folds`` parts by their text, and each part is scored
+    by a model trained on the others, so no score repeats the review's own
+    stars. A part is neutral (0.5) if the others hold only one kind of review.
+    """
+    part = F.pmod(F.xxhash64("review_text"), F.lit(folds))
+    scored = [_scored(processed.where(part == i), processed.where(part != i)) for i in range(folds)]
+    return reduce(DataFrame.unionByName, scored).select(
         *processed.columns, "sentiment_score",
         F.when(F.col("sentiment_score") >= positive, F.lit("positive"))
         .when(F.col("sentiment_score") <= negative, F.lit("negative"))
         .otherwise(F.lit("neutral")).alias("sentiment_label"))
+
+
+def _scored(reviews: DataFrame, others: DataFrame) -> DataFrame:
+    train = labelled(others)
+    if train.agg(F.count_distinct("label")).first()[0] < 2:
+        return reviews.withColumn("sentiment_score", F.lit(0.5))
+    score = vector_to_array(F.col("probability"))[1]
+    return fit(train).transform(reviews).select(*reviews.columns, score.alias("sentiment_score"))

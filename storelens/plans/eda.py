@@ -23,6 +23,15 @@ def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text.unionByName(exported)
 
 
+def store_scores(app_info: DataFrame) -> DataFrame:
+    """The store's own score (x) and number of ratings (y) of each bank's app, as chart rows."""
+    return app_info.select(F.lit("store_scores").alias("chart"), F.col("bank_code").alias("series"),
+                           F.col("score").alias("x"), F.col("ratings").cast("double").alias("y"))
+
+
 def eda_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart data (ratings, banks, length histogram and density) of all cleaned reviews."""
-    return distributions.chart_data(cleaning.preprocess(raw_records(spark, data_dir)))
+    """Chart data of all cleaned reviews (ratings, banks, lengths), with the store's scores alongside."""
+    app_info = ingest.ingest_app_info(read_table(spark, data_dir, "app_payloads"),
+                                      read_table(spark, data_dir, "app_registry"))
+    charts = distributions.chart_data(cleaning.preprocess(raw_records(spark, data_dir)))
+    return charts.unionByName(store_scores(app_info))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from storelens import schemas
 from storelens.operators import cleaning, ingest, quality
-from storelens.session import new_work_dir
+from storelens.session import materialize, new_work_dir
 from storelens.sources import csv_io
 from storelens.sources.tables import read_table
 
@@ -158,36 +158,37 @@ def file_key(export_file: F.Column) -> F.Column:
 
 
 def incremental_preprocess_files(spark: SparkSession, raw: DataFrame, output_path: str,
-                                 ledger_path: str, files_per_batch: int = 8) -> DataFrame:
-    """Clean export files not yet done, in batches, and return the whole table.
-
-    Each batch writes the processed rows of its files into one partition per
-    file with dynamic partition overwrite, so a file processed again after
-    a stop replaces its rows instead of adding to them. Only after the
-    write commits are the files added to the done ledger, so a stop between
-    the two merely repeats that batch. Records read twice within a file stay
-    twice, as in the input.
+                                 ledger_path: str, commits: int = 1) -> DataFrame:
+    """Clean export files not yet done and return the whole table.
+
+    The pending files are cleaned in ``commits`` steps, each with one scan; a
+    stop loses the step at hand only. A step writes one partition per file with
+    dynamic partition overwrite, so a file processed again after a stop
+    replaces its rows instead of adding to them, and lists its files as done
+    after that. Records read twice within a file stay twice, as in the input.
     """
-    files = [r[0] for r in raw.select("export_file").distinct().collect()]
+    pending = raw.select("export_file").distinct()
     try:
-        done = {r[0] for r in spark.read.parquet(ledger_path).select("export_file").distinct().collect()}
+        pending = pending.join(spark.read.parquet(ledger_path), "export_file", "left_anti")
     except AnalysisException:
-        done = set()  # no ledger yet: nothing is done
-    pending = sorted(f for f in files if f not in done)
-    for start in range(0, len(pending), files_per_batch):
-        batch = pending[start:start + files_per_batch]
-        rows = raw.where(F.col("export_file").isin(batch))
+        pass  # no ledger yet: nothing is done
+    pending = materialize(pending)
+    for step in range(commits):
+        files = pending.where(F.pmod(F.xxhash64("export_file"), F.lit(commits)) == step)
+        first, last = files.agg(F.min("export_file"), F.max("export_file")).first()
+        if first is None:
+            continue
+        # The range reaches the scan, which skips files named before or after it.
+        rows = raw.where(F.col("export_file").between(first, last)).join(files, "export_file", "left_semi")
         processed = cleaning.preprocess(rows, keep=["export_file", "line_no"])
         # A row without line number marks each file, so that a file whose rows
         # are all dropped now still replaces the rows it had before.
-        marks = spark.createDataFrame([(f,) for f in batch], "export_file string")
-        (processed.unionByName(marks, allowMissingColumns=True)
+        (processed.unionByName(files, allowMissingColumns=True)
          .withColumn("file_key", file_key(F.col("export_file")))
          .select(*schemas.PROCESSED_COLUMNS, "export_file", "line_no", "file_key")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_key").parquet(output_path))
-        spark.createDataFrame([(f,) for f in batch], "export_file string") \
-            .write.mode("append").parquet(ledger_path)
+        files.write.mode("append").parquet(ledger_path)
     return read_processed_files(spark, output_path)
 
 

@@ -72,3 +72,10 @@ def review_sentiment(spark: SparkSession, data_dir: str, output_path: str | None
     path = output_path or new_work_dir(spark, "reviews_with_sentiment")
     sentiment.review_sentiment(processed_reviews(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def review_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Themes in each bank's cleaned reviews, learned from their words."""
+    from storelens.operators import themes
+
+    return themes.review_themes(processed_reviews(spark, data_dir))

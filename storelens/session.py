@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,6 +34,16 @@ def ensure_spark_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write an intermediate table to the shared checkpoint folder.
+
+    Cuts the lineage so the plan above it is computed once, and survives
+    lost executors (unlike a cache).
+    """
+    ensure_spark_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/storelens/{name}-{uuid.uuid4().hex[:12]}"

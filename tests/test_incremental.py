@@ -14,7 +14,7 @@ def test_restart_and_reprocess(spark, data_dir, scratch):
     # a first run that stops after one file
     jobs.incremental_preprocess_files(spark, raw.where(F.col("export_file") == files[0]), out, ledger)
     # the restart sees every file; the finished one is skipped
-    table = jobs.incremental_preprocess_files(spark, raw, out, ledger, files_per_batch=2)
+    table = jobs.incremental_preprocess_files(spark, raw, out, ledger, commits=2)
     expected = cleaning.preprocess(raw, keep=["export_file", "line_no"])
     assert sorted(table.collect()) == sorted(expected.collect())
     # reprocessing a file replaces its rows
