@@ -46,8 +46,16 @@ def vocabulary(docs: DataFrame) -> dict[str, int]:
                     counts.clear()
         yield pd.DataFrame(list(counts.items()), columns=["word", "n"])
 
-    top = (docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(EDGE - RARE))
+    counts = stored(docs.select("text").mapInPandas(count, "word string, n long")
+                    .groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+    # Counts fall into a few hundred steps; only words of the leading steps are sorted.
+    step = F.floor(F.log2("n") * 16)
+    least, words = None, 0
+    for row in counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect():
+        least, words = row["step"], words + row["words"]
+        if words >= EDGE - RARE:
+            break
+    top = counts.where(step >= least).orderBy(F.desc("n"), "word").limit(EDGE - RARE)
     # Stored first, so that executors and not the driver merge the leading words of all tasks.
     words = stored(top, "frequent_words").orderBy(F.desc("n"), "word").collect()
     return {row["word"]: i + RARE for i, row in enumerate(words)} | {"": EDGE}
