@@ -29,6 +29,8 @@ EDGE = CLASSES * CLASS_WORDS     # stands beyond either end of a text
 SLICE = 4096                     # weights averaged in one group
 _BATCH = 256                     # windows learned from at once
 _SCORED = 1 << 15                # windows scored at once
+_CACHED = 1 << 11                # windows whose sums stay in the processor's cache
+REMEMBERED = 400_000             # words whose numbers a task keeps
 
 
 def vocabulary(docs: DataFrame) -> dict[str, int]:
@@ -65,10 +67,28 @@ def split(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-def word_numbers(words: list[str], numbers: dict[str, int]) -> np.ndarray:
-    """Words as numbers; rare ones by a hash."""
-    return np.fromiter((n if (n := numbers.get(w)) is not None else crc32(w.encode("utf-8", "surrogatepass")) % RARE
-                        for w in words), np.int32, len(words))
+class WordNumbers(dict):
+    """Numbers of words: frequent ones as given, all others by a hash.
+
+    Hashed words are remembered for a while; long ones are not, so memory stays bounded.
+    """
+
+    def __init__(self, frequent: dict[str, int]):
+        super().__init__(frequent)
+        self.frequent = frequent
+
+    def __missing__(self, word: str) -> int:
+        number = crc32(word.encode("utf-8", "surrogatepass")) % RARE
+        if len(word) <= 32:
+            if len(self) > REMEMBERED:
+                self.clear()
+                self.update(self.frequent)
+            self[word] = number
+        return number
+
+
+def word_numbers(words: list[str], numbers: WordNumbers) -> np.ndarray:
+    return np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
 
 
 def neighbours(words: np.ndarray) -> np.ndarray:
@@ -79,7 +99,7 @@ def neighbours(words: np.ndarray) -> np.ndarray:
     return np.stack([padded[reach + at:reach + at + len(words)] for at in WINDOW], axis=1)
 
 
-def spaced_windows(words: list[str], numbers: dict[str, int], first: int,
+def spaced_windows(words: list[str], numbers: WordNumbers, first: int,
                    every: int) -> tuple[np.ndarray, np.ndarray]:
     """Neighbours and number of every ``every``-th word, from place ``first`` on."""
     reach = max(WINDOW)
@@ -119,59 +139,90 @@ class WindowNetwork:
         return cls(*[part.reshape(shape).astype(np.float32)
                      for part, shape in zip(np.split(flat[:ends[-1]], ends[:-1]), cls.SHAPES)])
 
-    def hidden(self, around: np.ndarray) -> np.ndarray:
+    def hidden(self, around: np.ndarray, placed: list[np.ndarray] | None = None) -> np.ndarray:
+        """``placed`` may hold the vectors as each window place weighs them."""
         total = np.zeros((len(around), WIDTH + 1), np.float32)
         for i, place in enumerate(self.places):
-            total[:, :WIDTH] += self.vectors[around[:, i]] * place
+            near = around[:, i]
+            total[:, :WIDTH] += placed[i].take(near, axis=0) if placed else self.vectors.take(near, axis=0) * place
         np.tanh(total, out=total)
         total[:, WIDTH] = 1
         return total
 
     def log_probabilities(self, around: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Log-probability of each word given the words around it."""
-        hidden = self.hidden(around)
-        groups, members = np.divmod(words, CLASS_WORDS)
-        result = _log_softmax_at(hidden @ self.to_class, groups)
-        order = np.argsort(groups, kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1):
-            if len(rows):
-                result[rows] += _log_softmax_at(hidden[rows] @ self.to_word[groups[rows[0]]], members[rows])
+        groups = words // CLASS_WORDS
+        order = np.argsort(groups.astype(np.int16), kind="stable")
+        around, members, groups = around[order], words[order] % CLASS_WORDS, groups[order]
+        placed = [self.vectors * place for place in self.places]
+        found = np.empty(len(words))
+        for a, b in _runs(groups):
+            for start in range(a, b, _CACHED):
+                part = slice(start, min(start + _CACHED, b))
+                hidden = self.hidden(around[part], placed)
+                found[part] = (_log_softmax_at(hidden @ self.to_class, groups[part])
+                               + _log_softmax_at(hidden @ self.to_word[groups[a]], members[part]))
+        result = np.empty(len(words))
+        result[order] = found
         return result
 
     def learn(self, around: np.ndarray, words: np.ndarray, rate: float) -> None:
         """One gradient step per batch of windows."""
+        step = np.float32(rate)
         for start in range(0, len(words), _BATCH):
             near, gap = around[start:start + _BATCH], words[start:start + _BATCH]
+            order = np.argsort(gap)
+            near, gap = near[order], gap[order]
             hidden = self.hidden(near)
             groups, members = np.divmod(gap, CLASS_WORDS)
             each = np.arange(len(gap))
             class_error = _softmax(hidden @ self.to_class)
             class_error[each, groups] -= 1
-            layers = self.to_word[groups]
-            word_error = _softmax(np.einsum("nh,nhw->nw", hidden, layers))
+            parts = _runs(groups)
+            word_error = np.empty((len(gap), CLASS_WORDS), np.float32)
+            for a, b in parts:
+                np.matmul(hidden[a:b], self.to_word[groups[a]], out=word_error[a:b])
+            word_error = _softmax(word_error)
             word_error[each, members] -= 1
-            back = class_error @ self.to_class.T + np.einsum("nw,nhw->nh", word_error, layers)
+            back = class_error @ self.to_class.T
+            steps = step * hidden.T
+            for a, b in parts:
+                layer = self.to_word[groups[a]]
+                back[a:b] += word_error[a:b] @ layer.T
+                layer -= steps[:, a:b] @ word_error[a:b]
             back = (back * (1 - hidden ** 2))[:, :WIDTH]
-            step = np.float32(rate)
-            self.to_class -= step / 8 * (hidden.T @ class_error)
-            np.subtract.at(self.to_word, groups, step * hidden[:, :, None] * word_error[:, None, :])
-            for i in range(len(WINDOW)):
-                place = self.places[i].copy()
-                self.places[i] -= step / 64 * (self.vectors[near[:, i]] * back).sum(axis=0)
-                np.subtract.at(self.vectors, near[:, i], step * back * place)
+            self.to_class -= steps @ class_error / 8
+            shares = back[:, None, :] * self.places
+            self.places -= step / 64 * np.einsum("niw,nw->iw", self.vectors[near], back)
+            _subtract_at(self.vectors, near.ravel(), step * shares.reshape(-1, WIDTH))
             np.clip(self.vectors, -4, 4, out=self.vectors)
             np.clip(self.places, -2, 2, out=self.places)
 
 
+def _runs(ordered: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each run of equal values."""
+    edges = [0, *(np.flatnonzero(ordered[1:] != ordered[:-1]) + 1).tolist(), len(ordered)]
+    return list(zip(edges, edges[1:])) if len(ordered) else []
+
+
+def _subtract_at(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
+    """Subtract each change from its row of ``table``; rows may repeat."""
+    order = np.argsort(rows)
+    ordered = rows[order]
+    starts = [a for a, _ in _runs(ordered)]
+    table[ordered[starts]] -= np.add.reduceat(changes[order], starts, axis=0)
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     chance = np.exp(logits - logits.max(axis=1, keepdims=True))
     return chance / chance.sum(axis=1, keepdims=True)
 
 
 def _log_softmax_at(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
+    if np.abs(logits).max(initial=0) > 60:  # else no exponential overflows or vanishes
+        logits -= logits.max(axis=1, keepdims=True)
     picked = logits[np.arange(len(chosen)), chosen].astype(np.float64)
-    return picked - np.log(np.exp(logits, out=logits).sum(axis=1))
+    return picked - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], np.float32))
 
 
 def train(docs: DataFrame, numbers: dict[str, int], rounds: int = 2, every: int = 16,
@@ -189,7 +240,8 @@ def train(docs: DataFrame, numbers: dict[str, int], rounds: int = 2, every: int
         shared = context.broadcast((numbers, network.flat()))
 
         def walk(batches: Iterator[pd.DataFrame], turn: int = turn) -> Iterator[pd.DataFrame]:
-            numbers, flat = shared.value
+            frequent, flat = shared.value
+            numbers = WordNumbers(frequent)
             own, seen = WindowNetwork.of_flat(flat), 0
             for rows in batches:
                 for start in range(0, len(rows), 64):
@@ -241,7 +293,8 @@ def pseudo_likelihood(docs: DataFrame, **settings) -> DataFrame:
 
     @pandas_udf("n_words long, log_likelihood double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        numbers, flat = shared.value
+        frequent, flat = shared.value
+        numbers = WordNumbers(frequent)
         network = WindowNetwork.of_flat(flat)
         for texts in batches:
             parts = []

@@ -161,7 +161,7 @@ def test_network_gives_probabilities_and_its_gradient_lowers_the_loss():
 
 
 def test_spaced_windows_are_a_share_of_all_windows():
-    numbers = {"a": 600, "b": 601, "c": 602, "": masked_lm.EDGE}
+    numbers = masked_lm.WordNumbers({"a": 600, "b": 601, "c": 602, "": masked_lm.EDGE})
     for n in (0, 1, 2, 30):
         words = [random.Random(n).choice("abcxyz") for _ in range(n)]
         every = masked_lm.word_numbers(words, numbers)
