@@ -1,8 +1,11 @@
 """Documents scored by a masked language model: how predictable is each word from both sides?
 
 A small network reads the words around a gap and gives probabilities for the
-word in it. The log-probabilities of all words of a document, each predicted
-from its own neighbours, add up to its pseudo-log-likelihood.
+word in it. The network knows frequent words by themselves and all others by
+shared stand-ins; the share that a word has in its stand-in, counted over all
+documents, completes its probability. The log-probabilities of all words of a
+document, each predicted from its own neighbours, add up to its
+pseudo-log-likelihood.
 """
 
 from __future__ import annotations
@@ -33,11 +36,8 @@ _CACHED = 1 << 11                # windows whose sums stay in the processor's ca
 REMEMBERED = 400_000             # words whose numbers a task keeps
 
 
-def vocabulary(docs: DataFrame) -> dict[str, int]:
-    """Numbers of the most frequent words, counted over all of ``docs``.
-
-    Neighbours in frequency get the same class, so classes are balanced.
-    """
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often each word occurs in all of ``docs``: word, n."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
         for rows in batches:
@@ -48,8 +48,15 @@ def vocabulary(docs: DataFrame) -> dict[str, int]:
                     counts.clear()
         yield pd.DataFrame(list(counts.items()), columns=["word", "n"])
 
-    counts = stored(docs.select("text").mapInPandas(count, "word string, n long")
-                    .groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+    return stored(docs.select("text").mapInPandas(count, "word string, n long")
+                  .groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+
+
+def vocabulary(counts: DataFrame) -> dict[str, int]:
+    """Numbers of the most frequent words of ``counts``.
+
+    Neighbours in frequency get the same class, so classes are balanced.
+    """
     # Counts fall into a few hundred steps; only words of the leading steps are sorted.
     step = F.floor(F.log2("n") * 16)
     least, words = None, 0
@@ -63,6 +70,16 @@ def vocabulary(docs: DataFrame) -> dict[str, int]:
     return {row["word"]: i + RARE for i, row in enumerate(words)} | {"": EDGE}
 
 
+def rare_shares(counts: DataFrame, numbers: dict[str, int]) -> DataFrame:
+    """Log-share of every word outside the vocabulary in all words of its stand-in: word, log_share."""
+    frequent = counts.sparkSession.createDataFrame([(word,) for word in numbers], "word string")
+    rare = (counts.join(F.broadcast(frequent), "word", "left_anti")
+            .withColumn("stand_in", F.crc32(F.encode("word", "UTF-8")) % RARE))
+    totals = rare.groupBy("stand_in").agg(F.sum("n").alias("total"))
+    return rare.join(F.broadcast(totals), "stand_in").select(
+        "word", F.log(F.col("n") / F.col("total")).alias("log_share"))
+
+
 def split(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
@@ -287,23 +304,34 @@ def pseudo_likelihood(docs: DataFrame, **settings) -> DataFrame:
     sides) and mean_log_likelihood (per word). Null and empty texts have no
     words, sum 0 and a null mean. Repeated rows count again in training.
     """
-    numbers = vocabulary(docs)
+    counts = word_counts(docs)
+    numbers = vocabulary(counts)
     network = train(docs, numbers, **settings)
     shared = docs.sparkSession.sparkContext.broadcast((numbers, network.flat().astype(np.float32)))
 
-    @pandas_udf("n_words long, log_likelihood double")
+    @pandas_udf("n_words long, network_sum double, word array<string>, times array<long>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         frequent, flat = shared.value
         numbers = WordNumbers(frequent)
         network = WindowNetwork.of_flat(flat)
         for texts in batches:
-            parts = []
+            parts = [pd.DataFrame({"n_words": [], "network_sum": [], "word": [], "times": []})] if texts.empty else []
             for start in range(0, len(texts), 64):
-                encoded = [word_numbers(split(t), numbers) for t in texts.iloc[start:start + 64]]
-                parts.append(pd.DataFrame({"n_words": [len(w) for w in encoded],
-                                           "log_likelihood": text_sums(network, encoded)}))
-            yield pd.concat(parts) if parts else pd.DataFrame({"n_words": [], "log_likelihood": []})
-
-    return docs.select("doc_id", score("text").alias("s")).select(
-        "doc_id", "s.n_words", "s.log_likelihood",
-        F.when(F.col("s.n_words") > 0, F.col("s.log_likelihood") / F.col("s.n_words")).alias("mean_log_likelihood"))
+                words = [split(t) for t in texts.iloc[start:start + 64]]
+                encoded = [word_numbers(w, numbers) for w in words]
+                rare = [Counter(map(w.__getitem__, np.flatnonzero(e < RARE).tolist())) for w, e in zip(words, encoded)]
+                parts.append(pd.DataFrame({"n_words": [len(w) for w in words],
+                                           "network_sum": text_sums(network, encoded),
+                                           "word": [list(r) for r in rare], "times": [list(r.values()) for r in rare]}))
+            yield pd.concat(parts)
+
+    # Rows are numbered once and stored, since ids may repeat or be missing.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", score("text").alias("s"))
+                  .select("row", "doc_id", "s.*"), "network_scores")
+    # No word outside the vocabulary is frequent enough to fill a task of this join.
+    shares = (rows.select("row", F.inline(F.arrays_zip("word", "times"))).join(rare_shares(counts, numbers), "word")
+              .groupBy("row").agg(F.sum(F.col("times") * F.col("log_share")).alias("share_sum")))
+    total = F.col("network_sum") + F.coalesce("share_sum", F.lit(0.0))
+    return rows.join(shares, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"))

@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import random
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -89,7 +90,6 @@ def test_sample_is_bounded_and_the_same_in_reruns(spark):
 
 
 def test_folds_follow_the_checksum_of_the_id(spark):
-    from zlib import crc32
     rows = spark.range(40).select("id", in_fold(F.col("id"), 3, 1)).collect()
     assert [r[1] for r in rows] == [crc32(str(r[0]).encode()) % 3 == 1 for r in rows]
 
@@ -185,6 +185,18 @@ def test_likelihood_prefers_texts_in_the_usual_order(spark):
     assert all(math.isfinite(r["log_likelihood"]) and r["log_likelihood"] <= 0 for r in rows)
 
 
+def test_rare_words_of_one_stand_in_differ_by_their_frequency(spark):
+    first = "rare0"
+    second = next(w for w in (f"rare{i}" for i in itertools.count(1))
+                  if crc32(w.encode()) % masked_lm.RARE == crc32(first.encode()) % masked_lm.RARE)
+    frequent = " ".join(f"w{i}" for i in range(masked_lm.EDGE - masked_lm.RARE))
+    texts = [frequent] * 9 + [f"w1 w2 {first} w3"] * 7 + [f"w1 w2 {second} w3"]
+    docs = documents(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") > 9, F.col("doc_id")))
+    found = masked_lm.pseudo_likelihood(docs).where("n_words = 4").orderBy("doc_id").collect()
+    assert len(found) == 8
+    assert found[0]["log_likelihood"] - found[7]["log_likelihood"] == pytest.approx(math.log(7), abs=1e-4)
+
+
 def test_likelihood_of_no_rows(spark):
     assert masked_lm.pseudo_likelihood(documents(spark, [])).count() == 0
 
