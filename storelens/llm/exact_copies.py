@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from storelens.llm.stored import stored
+from storelens.llm.stored import numbered, stored
 
 
 def sha256(text: Column) -> Column:
@@ -70,6 +70,11 @@ def exact_copies(docs: DataFrame, salts: int = 16, hot_share: float = 0.001,
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns kept."""
-    kept = exact_copies(docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    """``docs`` with exactly one row of each group of equal texts, all columns kept.
+
+    The largest ``doc_id`` stays, and one row of it if the id repeats; a row
+    without id stays only if its whole group has no id.
+    """
+    rows = numbered(docs)
+    kept = exact_copies(rows.select(F.struct("doc.doc_id", "row").alias("doc_id"), "doc.text")).where("kept")
+    return rows.join(kept.select("doc_id.row"), "row", "left_semi").select("doc.*")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
 from storelens.llm.components import connected_components
-from storelens.llm.stored import stored
+from storelens.llm.stored import numbered, stored
 
 SHINGLE_SEED = 42
 _CHUNK = 1 << 14  # shingles whose bits are unpacked at once
@@ -117,6 +117,26 @@ def _links_of_sorted_groups(distance: int):
     return links
 
 
+def _components(nodes: DataFrame, distance: int = 3, blocks: int = 6, tile_rows: int = 20_000) -> DataFrame:
+    """Smallest node that links connect with each other one; ``nodes`` has node and fingerprint."""
+    masks = [F.struct(F.lit(i).cast("long").alias("block"),
+                      F.col("fingerprint").bitwiseAND(F.lit(m)).alias("part"))
+             for i, m in enumerate(block_masks(blocks, distance))]
+    keyed = nodes.where("node is not null").select("node", "fingerprint", F.inline(F.array(*masks)))
+    shared = (keyed.groupBy("block", "part").count().where("count > 1")
+              .select("block", "part", F.ceil(F.col("count") / tile_rows).alias("tiles")))
+    tile = F.pmod(F.xxhash64("fingerprint"), F.col("tiles"))
+    tiled = (keyed.join(shared, ["block", "part"])
+             .select("node", "fingerprint", "block", "part", tile.alias("own"),
+                     F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("with"))
+             .select("node", "fingerprint", "block", "part",
+                     F.least("own", "with").alias("tile"), F.greatest("own", "with").alias("tile2")))
+    links = (tiled.repartition("block", "part", "tile", "tile2")
+             .sortWithinPartitions("block", "part", "tile", "tile2")
+             .mapInPandas(_links_of_sorted_groups(distance), "node long, other long"))
+    return connected_components(links)
+
+
 def near_copies(docs: DataFrame, words: int = 3, distance: int = 3, blocks: int = 6,
                 tile_rows: int = 20_000) -> DataFrame:
     """Fingerprint and component of every document.
@@ -136,29 +156,25 @@ def near_copies(docs: DataFrame, words: int = 3, distance: int = 3, blocks: int
     """
     prints = stored(docs.select("doc_id", fingerprints(words)("text").alias("fingerprint")), "fingerprints")
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint_nodes")
-    masks = [F.struct(F.lit(i).cast("long").alias("block"),
-                      F.col("fingerprint").bitwiseAND(F.lit(m)).alias("part"))
-             for i, m in enumerate(block_masks(blocks, distance))]
-    keyed = nodes.where("node is not null").select("node", "fingerprint", F.inline(F.array(*masks)))
-    shared = (keyed.groupBy("block", "part").count().where("count > 1")
-              .select("block", "part", F.ceil(F.col("count") / tile_rows).alias("tiles")))
-    tile = F.pmod(F.xxhash64("fingerprint"), F.col("tiles"))
-    tiled = (keyed.join(shared, ["block", "part"])
-             .select("node", "fingerprint", "block", "part", tile.alias("own"),
-                     F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("with"))
-             .select("node", "fingerprint", "block", "part",
-                     F.least("own", "with").alias("tile"), F.greatest("own", "with").alias("tile2")))
-    links = (tiled.repartition("block", "part", "tile", "tile2")
-             .sortWithinPartitions("block", "part", "tile", "tile2")
-             .mapInPandas(_links_of_sorted_groups(distance), "node long, other long"))
-    groups = nodes.join(connected_components(links), "node", "left").select(
+    groups = nodes.join(_components(nodes, distance, blocks, tile_rows), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def without_near_copies(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` with the smallest ``doc_id`` of each near-duplicate component, all columns kept."""
-    kept = (near_copies(docs, **settings).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("_kept_id")).distinct())
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+def without_near_copies(docs: DataFrame, words: int = 3, **settings) -> DataFrame:
+    """``docs`` with exactly one row of each near-duplicate component, all columns kept.
+
+    The smallest ``doc_id`` stays, and one row of it if the id repeats. Rows
+    without id are compared like all others and stay only if their whole
+    component has no id. ``settings`` are those of ``near_copies``.
+    """
+    rows = numbered(docs)
+    prints = rows.select("row", "doc.doc_id", fingerprints(words)("doc.text").alias("fingerprint"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row")).alias("first")
+    # Numbered in the order of preference, so the smallest node of a component holds the row that stays.
+    nodes = stored(prints.groupBy("fingerprint").agg(first).orderBy("first")
+                   .select("fingerprint", "first.row", F.monotonically_increasing_id().alias("node")),
+                   "fingerprint_nodes")
+    kept = nodes.join(_components(nodes, **settings), "node", "left_anti")
+    return rows.join(kept.select("row"), "row", "left_semi").select("doc.*")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from storelens.session import new_work_dir
 
@@ -17,3 +17,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` as column ``doc``, with a ``row`` that tells rows apart whose ids repeat or are missing.
+
+    Stored, so that a row has the same number wherever the result is read.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")

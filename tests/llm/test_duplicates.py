@@ -57,6 +57,26 @@ def test_without_copies_keeps_all_columns(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 4, 5]
 
 
+def test_one_row_of_each_text_stays_when_ids_repeat_or_are_missing(spark):
+    texts = ["a b c", "d e f", "g h i", "j k l", "m n o"]
+    # Ids 1 and 2 are loaded twice, and id 1 stands for a different text too.
+    rows = [(1, 0), (1, 0), (2, 1), (2, 1), (1, 2), (None, 0), (None, 3), (None, 3), (None, 4)]
+    docs = clashing(spark.createDataFrame([(i, texts[t]) for i, t in rows], "doc_id long, text string")).repartition(4)
+    for stage in (without_copies, without_near_copies):
+        kept = stage(docs)
+        assert kept.columns == docs.columns
+        assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == list(zip(texts, [1, 2, 1, None, None]))
+
+
+def test_near_copies_without_id_are_found(spark):
+    words = [f"w{i}" for i in range(400)]
+    text, other = " ".join(words), " ".join(reversed(words))
+    changed = (" ".join([*words[:i], "other", *words[i + 1:]]) for i in range(400))
+    near = next(t for t in changed if 0 < (plain_simhash(text) ^ plain_simhash(t)).bit_count() <= 3)
+    docs = documents(spark, [text, near, other]).withColumn("doc_id", F.lit(None).cast("long"))
+    assert without_near_copies(docs).count() == 2
+
+
 def plain_simhash(text):
     separators = "\t\n\x0b\x0c\r "
     for mark in separators:
