@@ -3,7 +3,7 @@
 Text that people write splits into few, long pieces of a tokenizer's
 vocabulary; keys and passwords split into many short ones. Strings with few
 characters per token are therefore reported, unless they have the form of a
-known digest or identifier.
+known digest, identifier or time.
 """
 
 from __future__ import annotations
@@ -24,10 +24,15 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 # Runs long enough are matched at once; a shorter run contains no longer one.
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+SHORTEST = 12  # characters of a random string
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % SHORTEST)
+_PARTS = (re.compile(r"[^/=]+"), re.compile(r"[^_-]+"))  # of paths and assignments, then of names
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_WORDS = re.compile(r"[/=_-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[/=_-]+|$))+")  # and numbers, with separators
 _KNOWN = re.compile(
     r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"  # digests
     r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"                                              # UUIDs
+    r"|[0-9]{4}-?[0-9]{2}-?[0-9]{2}T[0-9]{2,6}Z?"                                                       # times
     r"|[0-9_=+/-]+")                                                                                    # numbers, rules
 
 
@@ -48,14 +53,31 @@ class RandomStrings:
         self.least = characters_per_token
 
     def find(self, text: str) -> list[tuple[int, int, str]]:
-        found = []
-        for m in _CANDIDATE.finditer(text):
-            string = m[0]
-            mixed = any(c.isdigit() for c in string) and any(c.isalpha() for c in string)
-            if mixed and not _KNOWN.fullmatch(string) \
-                    and len(string) < self.least * len(self.encoding.encode_ordinary(string)):
-                found.append((m.start(), 3, f"random:{m.start()}:{m.end()}"))
-        return found
+        return [(start, 3, f"random:{start}:{end}")
+                for m in _CANDIDATE.finditer(text) for start, end in self._within(m[0], m.start())]
+
+    def _within(self, string: str, start: int, depth: int = 0) -> Iterator[tuple[int, int]]:
+        """The whole string if it looks random, else those of its parts that do."""
+        if len(string) < SHORTEST or _KNOWN.fullmatch(string):
+            return
+        if len(string) < self._cut(string) * len(self.encoding.encode_ordinary(string)):
+            yield start, start + len(string)
+        elif depth < len(_PARTS):
+            for m in _PARTS[depth].finditer(string):
+                yield from self._within(m[0], start + m.start(), depth + 1)
+
+    def _cut(self, string: str) -> float:
+        """Characters per token below which a string looks random.
+
+        Lower for short words in usual case: under one in a hundred ordinary
+        words is below it. Short words joined by separators have few characters
+        per token too, so only their parts are judged, unless a long string
+        also has digits.
+        """
+        if _WORD.fullmatch(string):
+            return self.least - (0.4 if len(string) < 16 else 0.2 if len(string) < 20 else 0)
+        digits = any(c.isdigit() for c in string)
+        return 0 if _WORDS.fullmatch(string) and not (digits and len(string) >= 20) else self.least
 
 
 def secrets(docs: DataFrame, vocabulary: str, characters_per_token: float = 2.2) -> Column:
