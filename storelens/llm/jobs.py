@@ -1,8 +1,9 @@
 """The operators of this package over a folder of landed tables.
 
 Each function of (spark, data_dir) reads ``documents`` (doc_id, text, lang,
-source) or ``pages`` (page_id, url) and, where named, ``labels`` and
-``benchmark``, and returns one row per document or page.
+source), ``pages`` (page_id, url) or ``embeddings`` (vec_id, embedding) and,
+where named, ``labels`` and ``benchmark``, and returns one row per document,
+page or vector.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from storelens.llm import (benchmark_hits, exact_copies, language, masked_lm, near_copies, quality, secret_scan,
-                           source_mix, toxicity, url_filter)
+from storelens.llm import (benchmark_hits, embedding_copies, exact_copies, fill_in_middle, language, masked_lm,
+                           near_copies, periodic_runs, quality, secret_scan, source_mix, toxicity, url_filter)
 from storelens.llm.labelled import in_fold
 from storelens.sources.tables import table_path
 
@@ -113,3 +114,30 @@ def secrets(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -
         "doc_id", "s.n_assign", "s.n_access", "s.n_hex",
         F.sha2(secret_scan.joined(F.col("s.base_spans")), 256).alias("base_sha256"),
         secret_scan.joined(F.col("s.spans")).alias("spans"))
+
+
+def middles_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document was rearranged for filling in the middle, with a check that it can be undone."""
+    moved = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def repetitions(docs: DataFrame) -> DataFrame:
+    """The longest repetition in every document, and digests of all of them and of the text without them."""
+    found = periodic_runs.periodic_runs(docs)
+    # Of equally long runs the first counts, then the one with the shorter period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of every embedding."""
+    return embedding_copies.embedding_copies(_table(spark, data_dir, "embeddings"))
