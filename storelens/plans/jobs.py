@@ -60,7 +60,7 @@ def preprocess_reviews(spark: SparkSession, data_dir: str, output_path: str | No
     path = output_path or new_work_dir(spark, "processed_reviews")
     processed = cleaning.preprocess(read_table(spark, data_dir, "review_exports"))
     write_processed_reviews(processed, path)
-    return csv_io.read_csv(spark, path, schemas.PROCESSED_REVIEWS)
+    return csv_io.read_written_csv(spark, path, schemas.PROCESSED_REVIEWS)
 
 
 def ingest_reviews_job(spark: SparkSession, data_dir: str, output_path: str, **params) -> bool:
@@ -81,6 +81,10 @@ def preprocess_saved_reviews(spark: SparkSession, raw_path: str, output_path: st
                              report_path: str | None = None) -> None:
     """Clean the raw review CSV that a collection saved; then write the quality report of this run."""
     raw = csv_io.read_csv(spark, raw_path, schemas.RAW_REVIEWS, required=cleaning.REQUIRED_COLUMNS)
+    _clean_and_report(raw, output_path, report_path)
+
+
+def _clean_and_report(raw: DataFrame, output_path: str, report_path: str | None) -> None:
     write_processed_reviews(cleaning.preprocess(raw), output_path)
     if report_path:
         quality.quality_report(raw).write.mode("overwrite").parquet(report_path)
@@ -99,14 +103,15 @@ def collect_clean_report(spark: SparkSession, data_dir: str, work_path: str | No
     ingest_app_info_job(spark, data_dir, f"{base}/app_info")
     if not ingest_reviews_job(spark, data_dir, f"{base}/raw_reviews", n=None):
         return spark.createDataFrame([], schemas.PROCESSED_REVIEWS)
-    preprocess_saved_reviews(spark, f"{base}/raw_reviews", processed, f"{base}/quality_report")
-    return csv_io.read_csv(spark, processed, schemas.PROCESSED_REVIEWS)
+    raw = csv_io.read_written_csv(spark, f"{base}/raw_reviews", schemas.RAW_REVIEWS, required=cleaning.REQUIRED_COLUMNS)
+    _clean_and_report(raw, processed, f"{base}/quality_report")
+    return csv_io.read_written_csv(spark, processed, schemas.PROCESSED_REVIEWS)
 
 
 def _written_or_empty(spark: SparkSession, wrote: bool, path: str, schema: T.StructType) -> DataFrame:
     if not wrote:
         return spark.createDataFrame([], schema)
-    return csv_io.read_csv(spark, path, schema, required=schema.fieldNames())
+    return csv_io.read_written_csv(spark, path, schema, required=schema.fieldNames())
 
 
 def ingest_reviews(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -146,7 +151,7 @@ def raw_csv_round_trip(spark: SparkSession, data_dir: str, path: str | None = No
     """Write the raw review records as a headed CSV folder and read them back by name."""
     target = path or new_work_dir(spark, "raw_reviews_csv")
     csv_io.write_csv(read_table(spark, data_dir, "review_exports"), target)
-    return csv_io.read_csv(spark, target, schemas.REVIEW_EXPORTS,
+    return csv_io.read_written_csv(spark, target, schemas.REVIEW_EXPORTS,
                            required=cleaning.REQUIRED_COLUMNS)
 
 

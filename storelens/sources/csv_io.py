@@ -9,8 +9,10 @@ cannot be split, so parallelism comes from the number of part files.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from storelens.sources.tables import MissingColumnsError
@@ -55,33 +57,82 @@ def write_csv(df: DataFrame, path: str, skip_empty: bool = False) -> bool:
     return True
 
 
-def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files of a CSV folder, grouped by their first line.
+def read_written_csv(spark: SparkSession, path: str, schema: T.StructType,
+                     required: list[str] | None = None) -> DataFrame:
+    """Read a CSV folder that one :func:`write_csv` made, in a single scan.
 
-    Spark binds a whole folder by the header of one file, which would swap
-    columns in files that order them differently.
+    All its files have one header, which is taken from the first; a file with
+    another fails the read instead of swapping columns. Columns are bound as
+    in :func:`read_csv`.
     """
-    lines = (spark.read.text(path).where("_metadata.file_block_start = 0")
-             .select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"),
-                     "value"))
-    headers = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"))
-    return [row["files"] for row in headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()]
+    text = spark.read.options(**READ_OPTIONS, enforceSchema="false").csv(path)
+    return _declared(text, _present(text.columns, path, schema, required), schema)
+
+
+def _present(header: list[str], path: str, schema: T.StructType, required: list[str] | None) -> list[str]:
+    missing = [c for c in (required or []) if c not in header]
+    if missing:
+        raise MissingColumnsError(f"CSV at {path} lacks column(s): {', '.join(missing)}")
+    return [c for c in schema.fieldNames() if c in header]
+
+
+def _declared(text: DataFrame, names: list[str], schema: T.StructType) -> DataFrame:
+    return text.select(*[F.col(f"`{c}`").cast(schema[c].dataType).alias(c) for c in names])
+
+
+def _bound_by_own_header(names: list[str], declared: list[str], required: list[str]):
+    """Rows of whole files, each file's first row its header, as the columns ``names``."""
+    out = pa.schema([(name, pa.string()) for name in names])
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, places, width = None, {}, 0
+        for batch in batches:
+            files = batch.column(0)
+            start = 0
+            while start < len(batch):
+                same = pc.fill_null(pc.equal(files[start:], files[start]), False)
+                length = pc.index(same, False).as_py()
+                rows = batch.slice(start, length if length >= 0 else len(same))
+                start += len(rows)
+                if files[start - 1].as_py() != file:
+                    file = files[start - 1].as_py()
+                    header = [column[0].as_py() for column in rows.columns[1:]]
+                    places = {name: i for i, name in enumerate(header, 1) if name is not None}
+                    width = max(places.values(), default=0)
+                    rows = rows.slice(1)
+                    absent = [c for c in required if c not in places]
+                    if absent:
+                        raise MissingColumnsError(f"{file} lacks column(s): {', '.join(absent)}")
+                    extra = [c for c in declared if c in places and c not in names]
+                    if extra or header[-1] is not None:
+                        raise ValueError(f"{file} has columns that another file lacks ({', '.join(extra)}); read it on "
+                                         "its own")
+                if any(column.null_count < len(rows) for column in rows.columns[width + 1:]):
+                    raise ValueError(f"{file} has a record with more fields than its header")
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(places[c]) if c in places else pa.nulls(len(rows), pa.string()) for c in names],
+                    schema=out)
+    return bind
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
              required: list[str] | None = None) -> DataFrame:
-    """Read a headed CSV folder, binding declared columns by header name.
+    """Read a headed CSV folder in one scan, binding declared columns by header name.
 
-    Columns named in ``required`` must be present; other declared columns
-    missing from the header are left out. Values are cast from text to the
-    declared types.
+    Files may order their columns differently. Columns named in ``required``
+    must be present in every file. Which others there are is taken from one
+    file: a file that lacks some of them has nulls there, one with more of
+    the declared columns fails the read instead of losing them. A record with fewer fields than its header ends in nulls, one
+    with more fails the read. Values are cast from text to the declared types.
     """
-    parts = [spark.read.options(**READ_OPTIONS).csv(files) for files in files_by_header(spark, path)]
-    text = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts \
-        else spark.read.options(**READ_OPTIONS).csv(path)
-    present = set(text.columns)
-    missing = [c for c in (required or []) if c not in present]
-    if missing:
-        raise MissingColumnsError(f"CSV at {path} lacks column(s): {', '.join(missing)}")
-    return text.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
-                         for f in schema.fields if f.name in present])
+    header = spark.read.options(**READ_OPTIONS).csv(path).columns
+    names = _present(header, path, schema, required)
+    width = max(len(header), len(schema)) + 1  # a last field that must stay empty
+    # Spark binds a whole folder by the header of one file, so headers are read as records here. A
+    # multi-line file is never split: its records reach one task in order.
+    places = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+    records = (spark.read.schema(places).options(**READ_OPTIONS | {"header": "false", "mode": "PERMISSIVE"}).csv(path)
+               .select(F.col("_metadata.file_path").alias("file"), *places.fieldNames()))
+    bind = _bound_by_own_header(names, schema.fieldNames(), required or [])
+    text = records.mapInArrow(bind, T.StructType([T.StructField(c, T.StringType()) for c in names]))
+    return _declared(text, names, schema)
