@@ -30,12 +30,18 @@ def approx_length_quantiles(processed: DataFrame, accuracy: int = 10_000) -> Dat
 
 def stratified_sample(rows: DataFrame, fraction: float = 0.01, seed: int = 17,
                       record: tuple[str, ...] = ("export_file", "line_no")) -> DataFrame:
-    """Each row kept with probability ``fraction``.
+    """Each row kept independently with probability ``fraction``.
 
     The same fraction in every bank makes the sample stratified. The draw is
-    a hash of ``seed`` and the columns that identify the ``record``, so the
-    same rows come back however the table is laid out; a record that was
-    read twice is kept or left as a whole.
+    a hash of ``seed``, the columns that identify the ``record`` and, for a
+    record that was read several times, the number of the copy. So the same
+    rows come back however the table is laid out. Only the identifying
+    columns are shuffled before the draw.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *record), 11) / float(1 << 53)
-    return rows.where(draw < fraction)
+    copy = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *record, "copy"), 11) / float(1 << 53)
+    drawn = (rows.groupBy(*record).agg(F.count("*").alias("copies")).select(*record, copy).where(draw < fraction)
+             .groupBy(*[F.col(c).alias(f"drawn_{c}") for c in record]).agg(F.count("*").alias("taken")))
+    same = [F.col(c).eqNullSafe(F.col(f"drawn_{c}")) for c in record]
+    return (rows.join(drawn, same).dropDuplicates(list(record))
+            .select(*rows.columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("taken")))).drop("col"))

@@ -115,6 +115,20 @@ def ingest_reviews(payloads: DataFrame, registry: DataFrame, lang: str = DEFAULT
     return ingest_reviews_timed(payloads, registry, lang, country, n, source).select(*RAW_REVIEW_ORDER)
 
 
+def collected_reviews(payloads: DataFrame, registry: DataFrame, lang: str = DEFAULT_LANG,
+                      country: str = DEFAULT_COUNTRY, n: int | None = DEFAULT_COUNT) -> DataFrame:
+    """Which reviews :func:`ingest_reviews` takes: app, bank, review id and time.
+
+    Enough for counting them, and no review text leaves the task that read it.
+    """
+    rows = with_object(registered(in_locale(payloads, lang, country), registry))
+    review_id = nonempty_key(F.col("obj"), "reviewId")
+    keys = rows.select("package_id", "fetched_at", "landed_at", review_id.alias("review_id"), "bank_code",
+                       payload_review_time(F.col("obj"), F.col("fetched_at")).alias("review_time"))
+    latest = latest_copy_per_review(keys, "review_id").select("package_id", "bank_code", "review_id", "review_time")
+    return latest if n is None else newest_per_app(latest, n)
+
+
 def ingest_app_info(payloads: DataFrame, registry: DataFrame, lang: str = DEFAULT_LANG,
                     country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Latest metadata snapshot per registered app, with defaults and bank."""
@@ -146,7 +160,7 @@ def collected_per_bank(raw_reviews: DataFrame, registry: DataFrame) -> DataFrame
 
 def banks_without_reviews(raw_reviews: DataFrame, registry: DataFrame) -> DataFrame:
     """Registered banks whose code has no ingested review."""
-    seen = raw_reviews.select("bank_code").where(F.col("bank_code").isNotNull())
+    seen = raw_reviews.select("bank_code").where(F.col("bank_code").isNotNull()).distinct()
     return registry.select("bank_code", "package_id", "bank_name").join(seen, "bank_code", "left_anti")
 
 

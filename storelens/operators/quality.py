@@ -235,15 +235,20 @@ def duplicate_export_rows(raw: DataFrame) -> DataFrame:
 
 
 def repeated_review_ids(raw: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
-    """Review ids found in two or more distinct records, with vote and text spread."""
-    df = null_tokens(raw.dropDuplicates(["export_file", "line_no"]), tokens=tokens)
-    return (df.where(F.col("review_id").isNotNull())
+    """Review ids found in two or more distinct records, with vote and text spread.
+
+    Texts are told apart by their digests, so none is shuffled.
+    """
+    fields = ["review_id", "thumbs_up", "review_text"]
+    df = null_tokens(raw.select("export_file", "line_no", *fields), fields, tokens)
+    df = df.where("review_id is not null").withColumn("text_digest", F.sha2("review_text", 256)).drop("review_text")
+    return (df.dropDuplicates(["export_file", "line_no"])
             .groupBy("review_id")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_distinct("export_file").alias("files"),
                  F.min(truncated_long(F.col("thumbs_up"))).alias("thumbs_min"),
                  F.max(truncated_long(F.col("thumbs_up"))).alias("thumbs_max"),
-                 F.count_distinct("review_text").alias("text_variants"))
+                 F.count_distinct("text_digest").alias("text_variants"))
             .where(F.col("records") >= 2))
 
 

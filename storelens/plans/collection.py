@@ -23,13 +23,18 @@ def ingest_app_info(spark: SparkSession, data_dir: str) -> DataFrame:
                                   read_table(spark, data_dir, "app_registry"))
 
 
+def _collected_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.collected_reviews(read_table(spark, data_dir, "review_payloads"),
+                                    read_table(spark, data_dir, "app_registry"))
+
+
 def collected_per_bank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.collected_per_bank(ingest_reviews(spark, data_dir),
+    return ingest.collected_per_bank(_collected_reviews(spark, data_dir),
                                      read_table(spark, data_dir, "app_registry"))
 
 
 def banks_without_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.banks_without_reviews(ingest_reviews(spark, data_dir),
+    return ingest.banks_without_reviews(_collected_reviews(spark, data_dir),
                                         read_table(spark, data_dir, "app_registry"))
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from storelens.operators import cleaning, distributions, quality, reports
+from storelens.operators import cleaning, distributions, quality, reports, summary
 from storelens.sources.tables import read_table
 
 
@@ -92,3 +92,12 @@ def export_bank_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviewer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.reviewer_repeat_rate(processed_reviews(spark, data_dir))
+
+
+def largest_bank_summary(spark: SparkSession, data_dir: str, bank_code: str | None = None) -> DataFrame:
+    """The printable quality summary of one bank, by default the one with the most records."""
+    raw = raw_exports(spark, data_dir)
+    if bank_code is None:
+        largest = (reports.bank_code_counts(raw).orderBy(F.desc("reviews"), "bank_code").first())
+        bank_code = largest["bank_code"] if largest else None
+    return summary.summary_lines(raw, bank_code)

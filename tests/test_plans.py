@@ -1,5 +1,7 @@
 """Plan shape: built-in expressions only, pushed-down filters, bounded joins."""
 
+import re
+
 import pytest
 
 from storelens.plans import apps, collection, exports, runs, text
@@ -56,3 +58,14 @@ def test_broadcast_only_within_bound(spark):
     small = spark.range(10)
     assert "ResolvedHint" in small.transform(bounded_broadcast)._jdf.queryExecution().analyzed().toString()
     assert bounded_broadcast(small, max_rows=5) is small
+
+
+@pytest.mark.parametrize("query", [collection.collected_per_bank, collection.banks_without_reviews,
+                                   runs.refetch_changes, exports.repeated_review_ids])
+def test_review_texts_are_not_shuffled(spark, data_dir, query):
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = query(spark, data_dir)._jdf.queryExecution().explainString(mode)
+    # A digest of a text may cross the network, the text may not: neither as a column nor within an aggregate.
+    steps = [re.sub(r"sha2\(cast\(\S+ as binary\), 256\)", "digest", step) for step in plan.split("\n\n")]
+    moved = [s for s in steps if re.match(r"\(\d+\) (Exchange|\w*Aggregate)", s)]
+    assert moved and not any("review_text" in s or "content]" in s.lower() or "payload#" in s for s in moved)
