@@ -16,7 +16,7 @@ from storelens import schemas
 from storelens.functions.payload import integer_value, nonempty_key, number_value
 from storelens.functions.values import review_time
 from storelens.operators.ingest import DEFAULT_COUNTRY, DEFAULT_LANG, in_locale, registered, with_object
-from storelens.sources import versioned
+from storelens.sources.batches import add_batch, read_batches
 
 VALUE_COLUMNS = ["user_name", "review_text", "rating", "review_at", "thumbs_up",
                  "reply_content", "replied_at", "app_version"]
@@ -110,21 +110,17 @@ def newest_values(payloads: DataFrame, registry: DataFrame, columns: list[str],
             .select("package_id", "review_id", *[F.col(f"v.{c}").alias(c) for c in columns]))
 
 
-def current_table(spark: SparkSession, table_path: str) -> versioned.MergedTable:
-    """The stored current-review table."""
-    return versioned.MergedTable(spark, table_path, STATE_SCHEMA, merge_states)
-
-
-def upsert_into(spark: SparkSession, updates: DataFrame, table_path: str, version: int | None = None) -> None:
+def upsert_into(spark: SparkSession, updates: DataFrame, table_path: str, batch: int | None = None) -> None:
     """Merge review copies into the stored current table.
 
     ``updates`` are copies as produced by :func:`review_copies`. A copy with a
     newer fetched_at replaces the stored row, an older one never does, and
-    repeating an upsert of the same copies changes nothing.
+    repeating an upsert of the same copies changes nothing. Only the updates
+    are written; :func:`read_current` combines them with all others.
     """
-    current_table(spark, table_path).merge(copies_to_state(updates), version)
+    add_batch(merge_states(copies_to_state(updates)), table_path, batch)
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     """Public columns of the stored current table."""
-    return state_to_current(current_table(spark, table_path).read())
+    return state_to_current(merge_states(read_batches(spark, table_path, STATE_SCHEMA)))

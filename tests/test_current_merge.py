@@ -1,6 +1,9 @@
 """The current-review merge: newest copy wins, order and repeats do not matter."""
 
 import datetime
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
 
 from storelens.operators import current
 from storelens.schemas import APP_REGISTRY, REVIEW_PAYLOADS
@@ -56,3 +59,19 @@ def test_stream_of_batches_equals_one_batch(spark, scratch, data_dir):
     for half in payloads.randomSplit([0.5, 0.5], seed=3):
         current.upsert_into(spark, current.review_copies(half, registry), path)
     assert sorted(current.read_current(spark, path).collect()) == sorted(whole.collect())
+
+
+def test_writers_at_the_same_time_keep_their_rows(spark, scratch):
+    path = f"{scratch}/current_writers"
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda row: current.upsert_into(spark, copies(spark, [row]), path), [OLD, NEW] * 2))
+    (row,) = current.read_current(spark, path).collect()
+    assert row["review_text"] == "v2" and row["fetch_count"] == 2
+
+
+def test_only_a_missing_table_counts_as_empty(spark, scratch, tmp_path):
+    assert current.read_current(spark, f"{scratch}/current_never_written").count() == 0
+    (tmp_path / "batch=1").mkdir()
+    (tmp_path / "batch=1" / "part-0.parquet").write_bytes(b"broken on purpose for this test")
+    with pytest.raises(Exception):
+        current.read_current(spark, str(tmp_path)).collect()

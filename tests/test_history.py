@@ -33,7 +33,6 @@ def test_late_copy_splits_a_stored_version(spark, scratch):
     history.add_copies(spark, copies(spark, [(2, "b", 5), (9, "c", 60)]), path)
     expected = [(day(1), day(2), "a", 1), (day(2), day(4), "b", 1), (day(4), day(9), "a", 1), (day(9), None, "c", 1)]
     assert versions(spark, path) == expected
-    history.history_table(spark, path).compact(1)
     history.add_copies(spark, copies(spark, [(2, "b", 5)]), path)  # a repeat changes nothing
     assert versions(spark, path) == expected
 
@@ -42,7 +41,7 @@ def folder_bytes(path):
     return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(path) for f in files)
 
 
-def test_small_merge_writes_little_and_compactions_change_nothing(spark, scratch, data_dir):
+def test_small_merge_writes_little_and_repeats_change_nothing(spark, scratch, data_dir):
     from storelens.sources.tables import read_table
 
     payloads = read_table(spark, data_dir, "review_payloads")
@@ -54,7 +53,5 @@ def test_small_merge_writes_little_and_compactions_change_nothing(spark, scratch
     current.upsert_into(spark, every.limit(20), path)
     assert folder_bytes(path) - table < table / 5
     before = sorted(current.read_current(spark, path).collect())
-    current.current_table(spark, path).compact(1)
-    assert sorted(current.read_current(spark, path).collect()) == before
     current.upsert_into(spark, every.limit(20), path)
     assert sorted(current.read_current(spark, path).collect()) == before
