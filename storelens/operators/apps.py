@@ -293,3 +293,29 @@ def rating_after_reply(payloads: DataFrame, registry: DataFrame) -> DataFrame:
     return (registry.select("package_id", "bank_code").join(per_app, "package_id", "left")
             .select("package_id", "bank_code",
                     *[F.coalesce(c, zero).alias(c) for c in ("reviews", "rating_up", "rating_down", "rating_same")]))
+
+
+def reply_survival(current: DataFrame) -> DataFrame:
+    """How long reviews wait for a reply, counting those still unanswered (Kaplan-Meier).
+
+    ``current`` has package_id, review_at, reply_content, replied_at and
+    last_fetched_at. An unanswered review waited until it was last fetched and
+    may be answered yet. Answered reviews without a reply time, and reviews
+    that changed after their reply, are left out. One row per app and whole
+    number of hours after which someone was answered.
+
+    Waits are counted per app and hour first, so the windows see one row per
+    hour however many reviews an app has.
+    """
+    answered = F.coalesce(F.col("reply_content") != "", F.lit(False))
+    until = F.when(answered, F.col("replied_at")).otherwise(F.col("last_fetched_at"))
+    waits = (current.select("package_id", "review_at", answered.alias("answered"), until.alias("until"))
+             .withColumn("wait", F.expr("timestampdiff(MICROSECOND, review_at, until)")))
+    hours = (waits.where("wait >= 0").groupBy("package_id", F.floor(F.col("wait") / 3_600_000_000).alias("hours"))
+             .agg(F.count("*").alias("reviews"), F.count_if("answered").alias("replied")))
+    by_hours = Window.partitionBy("package_id").orderBy("hours")
+    later = by_hours.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return (hours.withColumn("at_risk", F.sum("reviews").over(later)).where("replied > 0")
+            .select("package_id", "hours", "at_risk", "replied",
+                    F.product(1 - F.col("replied") / F.col("at_risk")).over(
+                        by_hours.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("unanswered_share")))

@@ -101,13 +101,17 @@ def newest_values(payloads: DataFrame, registry: DataFrame, columns: list[str],
                   country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Only ``columns`` of the current-review table, with package_id and review_id.
 
+    ``columns`` are values of a review or ``last_fetched_at``.
+
     The other values, review texts above all, are not shuffled; a hash of
     them breaks ties just as in :func:`merge_states`.
     """
     copies = review_copies(payloads, registry, lang, country)
-    newest = F.max(F.struct("fetched_at", "landed_at", F.xxhash64(*VALUE_COLUMNS).alias("tie"), *columns))
+    newest = F.max(F.struct("fetched_at", "landed_at", F.xxhash64(*VALUE_COLUMNS).alias("tie"),
+                            *[c for c in columns if c != "last_fetched_at"]))
     return (copies.groupBy("package_id", "review_id").agg(newest.alias("v"))
-            .select("package_id", "review_id", *[F.col(f"v.{c}").alias(c) for c in columns]))
+            .select("package_id", "review_id",
+                    *[F.col("v.fetched_at" if c == "last_fetched_at" else f"v.{c}").alias(c) for c in columns]))
 
 
 def upsert_into(spark: SparkSession, updates: DataFrame, table_path: str, batch: int | None = None) -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from storelens.functions.text import words
 
@@ -90,3 +90,33 @@ def repeated_texts(processed: DataFrame) -> DataFrame:
              .dropDuplicates(["__b", "__d"]))
     back = (groups["bank_code"].eqNullSafe(found["__b"])) & (groups["__t"] == found["__d"])
     return groups.join(found, back).select("bank_code", "review_text", "rows", "distinct_ids")
+
+
+def telling_phrases(processed: DataFrame, min_score: float = 10.83) -> DataFrame:
+    """Words and word pairs that mark low (up to 2) or high (from 4) ratings, per bank.
+
+    The score is the log-likelihood ratio between the shares of low and of
+    high reviews with the phrase; 10.83 is reached by chance once in 1,000
+    phrases. A phrase counts once in a review.
+    """
+    low, high = F.count_if("low"), F.count_if(~F.col("low"))
+    rated = (processed.where("rating <= 2 or rating >= 4")
+             .select("bank_code", (F.col("rating") <= 2).alias("low"), words(F.col("review_text")).alias("words")))
+    following = F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0)))
+    pairs = F.filter(F.zip_with("words", following, lambda a, b: F.concat(a, F.lit(" "), b)), lambda p: p.isNotNull())
+    counts = (rated.select("bank_code", "low", F.explode(F.array_distinct(F.concat("words", pairs))).alias("phrase"))
+              .groupBy("bank_code", "phrase").agg(low.alias("low_reviews"), high.alias("high_reviews")))
+    banks = rated.groupBy(F.col("bank_code").alias("bank")).agg(low.alias("all_low"), high.alias("all_high"))
+    a, b, all_low, all_high = (F.col(c).cast("double") for c in ("low_reviews", "high_reviews", "all_low", "all_high"))
+
+    def term(found: Column, of: Column, total: Column) -> Column:
+        """``found`` of a group of ``of`` reviews, against its part of ``total`` found in both groups."""
+        return F.when(found > 0, found * F.ln(found * (all_low + all_high) / (of * total))).otherwise(0.0)
+
+    rest = all_low + all_high - a - b
+    score = 2 * (term(a, all_low, a + b) + term(b, all_high, a + b)
+                 + term(all_low - a, all_low, rest) + term(all_high - b, all_high, rest))
+    return (counts.join(banks, F.col("bank_code").eqNullSafe(F.col("bank")))
+            .withColumn("score", score).where(F.col("score") >= min_score)
+            .select("bank_code", "phrase", F.when(a * all_high > b * all_low, "low").otherwise("high").alias("typical_of"),
+                    "low_reviews", "high_reviews", "score"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import apps, current, history, ingest
+from storelens.operators import apps, current, history, ingest, shifts
 from storelens.session import new_work_dir
 from storelens.sources.tables import read_table
 
@@ -108,3 +108,14 @@ def release_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_after_reply(spark: SparkSession, data_dir: str) -> DataFrame:
     return apps.rating_after_reply(read_table(spark, data_dir, "review_payloads"),
                                    read_table(spark, data_dir, "app_registry"))
+
+
+def rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of days between which an app's average rating changed for good."""
+    return shifts.rating_shifts(_current(spark, data_dir, "review_at", "rating"))
+
+
+def reply_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of reviews still without a reply after so many hours, per app."""
+    return apps.reply_survival(_current(spark, data_dir, "review_at", "reply_content", "replied_at",
+                                        "last_fetched_at"))

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from storelens import schemas
-from storelens.operators import cleaning, ingest, quality
+from storelens.operators import cleaning, ingest, merging, quality
 from storelens.session import materialize, new_work_dir
 from storelens.sources import csv_io
 from storelens.sources.tables import read_table
@@ -108,6 +108,17 @@ def collect_clean_report(spark: SparkSession, data_dir: str, work_path: str | No
     return csv_io.read_written_csv(spark, processed, schemas.PROCESSED_REVIEWS)
 
 
+def merge_legacy_exports(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write collected and old exported reviews as one cleaned table without repeats, and read it back.
+
+    The table is replaced as a whole, so another run adds no review twice.
+    """
+    path = output_path or new_work_dir(spark, "merged_reviews")
+    exported = cleaning.preprocess(read_table(spark, data_dir, "review_exports"), keep=["export_file", "line_no"])
+    merging.merge_exports(collect_clean_report(spark, data_dir), exported).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _written_or_empty(spark: SparkSession, wrote: bool, path: str, schema: T.StructType) -> DataFrame:
     if not wrote:
         return spark.createDataFrame([], schema)

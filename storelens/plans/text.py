@@ -21,6 +21,11 @@ def keyword_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return wording.keyword_mentions(processed_reviews(spark, data_dir))
 
 
+def telling_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each bank's users complain about and what they praise."""
+    return wording.telling_phrases(processed_reviews(spark, data_dir))
+
+
 def script_mix_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     return wording.script_mix_by_bank(processed_reviews(spark, data_dir))
 
