@@ -1,7 +1,7 @@
 """Documents scored by a masked language model: how predictable is each word from both sides?
 
 A small network reads the words around a gap and gives probabilities for the
-word in it. The network knows frequent words by themselves and all others by
+word in it. It learns from every word of every document. The network knows frequent words by themselves and all others by
 shared stand-ins; the share that a word has in its stand-in, counted over all
 documents, completes its probability. The log-probabilities of all words of a
 document, each predicted from its own neighbours, add up to its
@@ -11,7 +11,7 @@ pseudo-log-likelihood.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -25,14 +25,15 @@ from pyspark.sql.functions import pandas_udf
 from storelens.llm.stored import stored
 
 WINDOW = (-3, -2, -1, 1, 2, 3)   # places of the words read, seen from the gap
-WIDTH = 24
+WIDTH = 16
 CLASSES, CLASS_WORDS = 64, 32    # a word is predicted as a class, then a word of that class
 RARE = 512                       # hashed stand-ins for all words outside the vocabulary
 EDGE = CLASSES * CLASS_WORDS     # stands beyond either end of a text
 SLICE = 4096                     # weights averaged in one group
-_BATCH = 256                     # windows learned from at once
-_SCORED = 1 << 15                # windows scored at once
-_CACHED = 1 << 11                # windows whose sums stay in the processor's cache
+REACH = max(WINDOW)
+_BATCH = 2048                    # words learned from at once
+_SCORED = 1 << 13                # words scored at once
+KNOWN_SHARES = 200_000           # rarer words whose shares every task knows
 REMEMBERED = 400_000             # words whose numbers a task keeps
 
 
@@ -52,32 +53,52 @@ def word_counts(docs: DataFrame) -> DataFrame:
                   .groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
 
 
-def vocabulary(counts: DataFrame) -> dict[str, int]:
-    """Numbers of the most frequent words of ``counts``.
-
-    Neighbours in frequency get the same class, so classes are balanced.
-    """
+def most_frequent(counts: DataFrame, words: int) -> list[tuple[str, int]]:
+    """The ``words`` most frequent words of ``counts`` and how often they occur."""
     # Counts fall into a few hundred steps; only words of the leading steps are sorted.
     step = F.floor(F.log2("n") * 16)
-    least, words = None, 0
+    least, found = None, 0
     for row in counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect():
-        least, words = row["step"], words + row["words"]
-        if words >= EDGE - RARE:
+        least, found = row["step"], found + row["words"]
+        if found >= words:
             break
-    top = counts.where(step >= least).orderBy(F.desc("n"), "word").limit(EDGE - RARE)
+    top = counts.where(step >= least).orderBy(F.desc("n"), "word").limit(words)
     # Stored first, so that executors and not the driver merge the leading words of all tasks.
-    words = stored(top, "frequent_words").orderBy(F.desc("n"), "word").collect()
-    return {row["word"]: i + RARE for i, row in enumerate(words)} | {"": EDGE}
+    return [tuple(row) for row in stored(top, "frequent_words").orderBy(F.desc("n"), "word").collect()]
+
+
+def stand_in(word: str) -> int:
+    """Number that a word outside the vocabulary shares with others."""
+    return crc32(word.encode("utf-8", "surrogatepass")) % RARE
+
+
+@dataclass
+class Vocabulary:
+    """What tasks know of all words: numbers, and for rare words their log-share in their stand-in."""
 
+    numbers: dict[str, int]
+    shares: dict[str, float]
 
-def rare_shares(counts: DataFrame, numbers: dict[str, int]) -> DataFrame:
-    """Log-share of every word outside the vocabulary in all words of its stand-in: word, log_share."""
-    frequent = counts.sparkSession.createDataFrame([(word,) for word in numbers], "word string")
-    rare = (counts.join(F.broadcast(frequent), "word", "left_anti")
-            .withColumn("stand_in", F.crc32(F.encode("word", "UTF-8")) % RARE))
-    totals = rare.groupBy("stand_in").agg(F.sum("n").alias("total"))
-    return rare.join(F.broadcast(totals), "stand_in").select(
-        "word", F.log(F.col("n") / F.col("total")).alias("log_share"))
+    @classmethod
+    def of(cls, counts: DataFrame, known_shares: int = KNOWN_SHARES) -> tuple[Vocabulary, DataFrame]:
+        """The vocabulary, and a table (word, log_share) of all words whose share it lacks.
+
+        Neighbours in frequency get the same class, so classes are balanced.
+        """
+        top = most_frequent(counts, EDGE - RARE + known_shares)
+        frequent, known = top[:EDGE - RARE], top[EDGE - RARE:]
+        numbers = {word: i + RARE for i, (word, _) in enumerate(frequent)} | {"": EDGE}
+        places = counts.withColumn("stand_in", F.crc32(F.encode("word", "UTF-8")) % RARE)
+        sums = dict.fromkeys(range(RARE), 0) | {
+            row["stand_in"]: row["total"] for row in places.groupBy("stand_in").agg(F.sum("n").alias("total")).collect()}
+        for word, n in frequent:
+            sums[stand_in(word)] -= n
+        shares = {word: float(np.log(n / sums[stand_in(word)])) for word, n in known}
+        totals = F.create_map(*[F.lit(v) for pair in sums.items() for v in pair])
+        # Words as frequent as the last known one may be in both; those that are known are not looked up.
+        rest = places.where(F.col("n") <= (top[-1][1] if len(top) == EDGE - RARE + known_shares else 0))
+        share = F.try_divide("n", totals[F.col("stand_in")])
+        return cls(numbers, shares), rest.select("word", F.log(share).alias("log_share"))
 
 
 def split(text: str | None) -> list[str]:
@@ -95,7 +116,7 @@ class WordNumbers(dict):
         self.frequent = frequent
 
     def __missing__(self, word: str) -> int:
-        number = crc32(word.encode("utf-8", "surrogatepass")) % RARE
+        number = stand_in(word)
         if len(word) <= 32:
             if len(self) > REMEMBERED:
                 self.clear()
@@ -108,22 +129,16 @@ def word_numbers(words: list[str], numbers: WordNumbers) -> np.ndarray:
     return np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
 
 
-def neighbours(words: np.ndarray) -> np.ndarray:
-    """The words around each word, one row each."""
-    reach = max(WINDOW)
-    padded = np.full(len(words) + 2 * reach, EDGE, np.int32)
-    padded[reach:reach + len(words)] = words
-    return np.stack([padded[reach + at:reach + at + len(words)] for at in WINDOW], axis=1)
+def line_of(texts: list[np.ndarray]) -> np.ndarray:
+    """All texts in a row, with so many edges around each that no window reaches another text."""
+    edge = np.full(REACH, EDGE, np.int32)
+    return np.concatenate([edge, *[part for text in texts for part in (text, edge)]])
 
 
-def spaced_windows(words: list[str], numbers: WordNumbers, first: int,
-                   every: int) -> tuple[np.ndarray, np.ndarray]:
-    """Neighbours and number of every ``every``-th word, from place ``first`` on."""
-    reach = max(WINDOW)
-    gaps = len(range(first, len(words), every))
-    padded = [""] * reach + words + [""] * reach
-    columns = [word_numbers(padded[reach + first + at::every][:gaps], numbers) for at in (*WINDOW, 0)]
-    return np.stack(columns[:-1], axis=1), columns[-1]
+def pieces(line: np.ndarray, words: int) -> Iterator[np.ndarray]:
+    """``line`` in pieces that together have each word once, with its neighbours."""
+    for start in range(REACH, len(line) - REACH, words):
+        yield line[start - REACH:start + words + REACH]
 
 
 @dataclass
@@ -156,64 +171,79 @@ class WindowNetwork:
         return cls(*[part.reshape(shape).astype(np.float32)
                      for part, shape in zip(np.split(flat[:ends[-1]], ends[:-1]), cls.SHAPES)])
 
-    def hidden(self, around: np.ndarray, placed: list[np.ndarray] | None = None) -> np.ndarray:
-        """``placed`` may hold the vectors as each window place weighs them."""
-        total = np.zeros((len(around), WIDTH + 1), np.float32)
-        for i, place in enumerate(self.places):
-            near = around[:, i]
-            total[:, :WIDTH] += placed[i].take(near, axis=0) if placed else self.vectors.take(near, axis=0) * place
-        np.tanh(total, out=total)
-        total[:, WIDTH] = 1
-        return total
-
-    def log_probabilities(self, around: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Log-probability of each word given the words around it."""
-        groups = words // CLASS_WORDS
-        order = np.argsort(groups.astype(np.int16), kind="stable")
-        around, members, groups = around[order], words[order] % CLASS_WORDS, groups[order]
-        placed = [self.vectors * place for place in self.places]
-        found = np.empty(len(words))
-        for a, b in _runs(groups):
-            for start in range(a, b, _CACHED):
-                part = slice(start, min(start + _CACHED, b))
-                hidden = self.hidden(around[part], placed)
-                found[part] = (_log_softmax_at(hidden @ self.to_class, groups[part])
-                               + _log_softmax_at(hidden @ self.to_word[groups[a]], members[part]))
-        result = np.empty(len(words))
-        result[order] = found
+    def hidden(self, near: np.ndarray) -> np.ndarray:
+        """``tanh`` of the weighted neighbours of each word; ``near`` has the vectors of a whole piece."""
+        gaps = len(near) - 2 * REACH
+        flat, total, part = near.ravel(), np.zeros(gaps * WIDTH, np.float32), np.empty(gaps * WIDTH, np.float32)
+        for at, place in zip(WINDOW, self.places):
+            start = (REACH + at) * WIDTH
+            total += np.multiply(flat[start:start + len(total)], np.tile(place, gaps), out=part)
+        return np.tanh(total, out=total).reshape(gaps, WIDTH)
+
+    def inputs(self, near: np.ndarray, order: np.ndarray) -> np.ndarray:
+        """Hidden values in the given order, and a constant."""
+        inputs = np.ones((len(order), WIDTH + 1), np.float32)
+        inputs[:, :WIDTH] = self.hidden(near).take(order, axis=0)
+        return inputs
+
+    def log_probabilities(self, piece: np.ndarray) -> np.ndarray:
+        """Log-probability of each word of a piece given the words around it; 0 for edges."""
+        words = piece[REACH:-REACH]
+        order, parts = _by_class(words)
+        hidden = self.inputs(self.vectors.take(piece, axis=0), order)
+        groups, members = np.divmod(words[order], CLASS_WORDS)
+        logits = np.empty((len(order), CLASS_WORDS), np.float32)
+        for a, b in parts:
+            np.matmul(hidden[a:b], self.to_word[groups[a]], out=logits[a:b])
+        result = np.zeros(len(words))
+        result[order] = _log_softmax_at(hidden @ self.to_class, groups) + _log_softmax_at(logits, members)
         return result
 
-    def learn(self, around: np.ndarray, words: np.ndarray, rate: float) -> None:
-        """One gradient step per batch of windows."""
-        step = np.float32(rate)
-        for start in range(0, len(words), _BATCH):
-            near, gap = around[start:start + _BATCH], words[start:start + _BATCH]
-            order = np.argsort(gap)
-            near, gap = near[order], gap[order]
-            hidden = self.hidden(near)
-            groups, members = np.divmod(gap, CLASS_WORDS)
-            each = np.arange(len(gap))
-            class_error = _softmax(hidden @ self.to_class)
-            class_error[each, groups] -= 1
-            parts = _runs(groups)
-            word_error = np.empty((len(gap), CLASS_WORDS), np.float32)
-            for a, b in parts:
-                np.matmul(hidden[a:b], self.to_word[groups[a]], out=word_error[a:b])
-            word_error = _softmax(word_error)
-            word_error[each, members] -= 1
-            back = class_error @ self.to_class.T
-            steps = step * hidden.T
-            for a, b in parts:
-                layer = self.to_word[groups[a]]
-                back[a:b] += word_error[a:b] @ layer.T
-                layer -= steps[:, a:b] @ word_error[a:b]
-            back = (back * (1 - hidden ** 2))[:, :WIDTH]
-            self.to_class -= steps @ class_error / 8
-            shares = back[:, None, :] * self.places
-            self.places -= step / 64 * np.einsum("niw,nw->iw", self.vectors[near], back)
-            _subtract_at(self.vectors, near.ravel(), step * shares.reshape(-1, WIDTH))
-            np.clip(self.vectors, -4, 4, out=self.vectors)
-            np.clip(self.places, -2, 2, out=self.places)
+    def learn(self, piece: np.ndarray, rate: float, past: list[np.ndarray]) -> None:
+        """One gradient step over all words of a piece.
+
+        ``past`` holds the squared gradients so far of each of the weights;
+        the more a weight has moved, the smaller its steps.
+        """
+        order, parts = _by_class(piece[REACH:-REACH])
+        if not len(order):
+            return
+        near = self.vectors.take(piece, axis=0)
+        hidden = self.inputs(near, order)
+        groups, members = np.divmod(piece[REACH:-REACH][order], CLASS_WORDS)
+        each = np.arange(len(order))
+        class_error = _softmax(hidden @ self.to_class)
+        class_error[each, groups] -= 1
+        word_error = np.empty((len(order), CLASS_WORDS), np.float32)
+        for a, b in parts:
+            np.matmul(hidden[a:b], self.to_word[groups[a]], out=word_error[a:b])
+        word_error = _softmax(word_error)
+        word_error[each, members] -= 1
+        back = class_error @ self.to_class.T
+        to_word = np.zeros_like(self.to_word)
+        for a, b in parts:
+            back[a:b] += word_error[a:b] @ self.to_word[groups[a]].T
+            np.matmul(hidden[a:b].T, word_error[a:b], out=to_word[groups[a]])
+        back *= 1 - hidden * hidden
+        at_gaps = np.zeros((len(piece) - 2 * REACH, WIDTH), np.float32)
+        at_gaps[order] = back[:, :WIDTH]
+        to_near, places, part = np.zeros_like(near), np.empty_like(self.places), np.empty_like(at_gaps)
+        for i, at in enumerate(WINDOW):
+            those = slice(REACH + at, len(piece) - REACH + at)
+            places[i] = np.einsum("nw,nw->w", near[those], at_gaps)
+            np.multiply(at_gaps.ravel(), np.tile(self.places[i], len(at_gaps)), out=part.ravel())
+            to_near[those] += part
+        gradients = [_sums_by_row(piece, to_near), places, hidden.T @ class_error, to_word]
+        for weights, gradient, squares in zip(self.weights(), gradients, past):
+            squares += gradient * gradient
+            weights -= np.float32(rate) * gradient / np.sqrt(squares + 1)
+
+
+def _by_class(words: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """Places of all words but edges, ordered by class, and where each class starts and ends."""
+    groups = (words // CLASS_WORDS).astype(np.uint8)
+    order = np.argsort(groups, kind="stable")[:np.count_nonzero(words != EDGE)]  # edges come last
+    return order, _runs(groups[order])
 
 
 def _runs(ordered: np.ndarray) -> list[tuple[int, int]]:
@@ -222,17 +252,23 @@ def _runs(ordered: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges, edges[1:])) if len(ordered) else []
 
 
-def _subtract_at(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
-    """Subtract each change from its row of ``table``; rows may repeat."""
-    order = np.argsort(rows)
+def _sums_by_row(rows: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """The sum of all changes to each row of the word vectors."""
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
     ordered = rows[order]
     starts = [a for a, _ in _runs(ordered)]
-    table[ordered[starts]] -= np.add.reduceat(changes[order], starts, axis=0)
+    sums = np.zeros((EDGE + 1, WIDTH), np.float32)
+    sums[ordered[starts]] = np.add.reduceat(changes[order], starts, axis=0)
+    return sums
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    chance = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return chance / chance.sum(axis=1, keepdims=True)
+    """Replaces ``logits`` by probabilities."""
+    if np.abs(logits).max(initial=0) > 60:  # else no exponential overflows or vanishes
+        logits -= logits.max(axis=1, keepdims=True)
+    np.exp(logits, out=logits)
+    logits /= logits @ np.ones((logits.shape[1], 1), np.float32)
+    return logits
 
 
 def _log_softmax_at(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -242,38 +278,41 @@ def _log_softmax_at(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return picked - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], np.float32))
 
 
-def train(docs: DataFrame, numbers: dict[str, int], rounds: int = 2, every: int = 16,
-          rate: float = 0.05) -> WindowNetwork:
-    """Train on every ``every``-th word of all documents.
+def train(docs: DataFrame, numbers: dict[str, int], rounds: Sequence[int] = (16, 1),
+          rate: float = 0.3) -> WindowNetwork:
+    """Train on every word of all documents.
 
     In each round every task walks through its documents from the common
     weights, and the results are averaged, weighted by the words seen. The
-    averages are formed in slices, so no task gathers whole networks.
+    averages are formed in slices, so no task gathers whole networks. Each of
+    ``rounds`` takes one in so many documents, by a hash of the text: first a
+    few, from which all tasks get a common start, at last every one.
     """
     context = docs.sparkSession.sparkContext
     network = WindowNetwork.start()
     slices = -(-len(network.flat()) // SLICE)
-    for turn in range(rounds):
+    for one_in in rounds:
         shared = context.broadcast((numbers, network.flat()))
 
-        def walk(batches: Iterator[pd.DataFrame], turn: int = turn) -> Iterator[pd.DataFrame]:
+        def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             frequent, flat = shared.value
             numbers = WordNumbers(frequent)
             own, seen = WindowNetwork.of_flat(flat), 0
+            past = [np.zeros_like(w) for w in own.weights()]
             for rows in batches:
                 for start in range(0, len(rows), 64):
-                    texts = map(split, rows["text"].iloc[start:start + 64])
-                    around, gaps = zip(*(spaced_windows(words, numbers, (len(words) + turn * every // 2) % every, every)
-                                         for words in texts))
-                    own.learn(np.concatenate(around), np.concatenate(gaps), rate)
-                    seen += sum(map(len, gaps))
+                    texts = [word_numbers(split(text), numbers) for text in rows["text"].iloc[start:start + 64]]
+                    for piece in pieces(line_of(texts), _BATCH):
+                        own.learn(piece, rate, past)
+                    seen += sum(map(len, texts))
             if seen:
                 padded = np.zeros(slices * SLICE)
                 padded[:len(flat)] = own.flat()
                 yield pd.DataFrame({"slice": np.arange(slices), "weights": list(padded.reshape(slices, SLICE)),
                                     "seen": float(seen)})
 
-        parts = (docs.select("text").mapInPandas(walk, "slice int, weights array<double>, seen double")
+        chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0)
+        parts = (chosen.select("text").mapInPandas(walk, "slice int, weights array<double>, seen double")
                  .groupBy("slice").agg(Summarizer.mean(array_to_vector("weights"), F.col("seen")).alias("mean"))
                  .select("slice", vector_to_array("mean").alias("mean")).collect())
         if parts:
@@ -284,18 +323,12 @@ def train(docs: DataFrame, numbers: dict[str, int], rounds: int = 2, every: int
 
 def text_sums(network: WindowNetwork, texts: list[np.ndarray]) -> np.ndarray:
     """Summed log-probability of all words of each text."""
-    words = np.concatenate(texts)
-    around = np.concatenate([neighbours(t) for t in texts])
-    running = np.zeros(len(words) + 1)
-    for start in range(0, len(words), _SCORED):
-        part = slice(start, start + _SCORED)
-        running[1:][part] = network.log_probabilities(around[part], words[part])
-    running = running.cumsum()
-    ends = np.cumsum([len(t) for t in texts])
-    return running[ends] - running[np.concatenate([[0], ends[:-1]])]
-
-
-def pseudo_likelihood(docs: DataFrame, **settings) -> DataFrame:
+    running = np.concatenate([[0.0], *map(network.log_probabilities, pieces(line_of(texts), _SCORED))]).cumsum()
+    ends = np.cumsum([len(t) + REACH for t in texts]) - REACH
+    return running[ends] - running[ends - [len(t) for t in texts]]
+
+
+def pseudo_likelihood(docs: DataFrame, known_shares: int = KNOWN_SHARES, **settings) -> DataFrame:
     """Pseudo-log-likelihood of every document under a model trained on all of them.
 
     ``docs`` needs doc_id and text; other columns are ignored. Returns one
@@ -303,35 +336,40 @@ def pseudo_likelihood(docs: DataFrame, **settings) -> DataFrame:
     log-probabilities of all words, each given its neighbours on both
     sides) and mean_log_likelihood (per word). Null and empty texts have no
     words, sum 0 and a null mean. Repeated rows count again in training.
+    ``settings`` are those of ``train``.
     """
     counts = word_counts(docs)
-    numbers = vocabulary(counts)
-    network = train(docs, numbers, **settings)
-    shared = docs.sparkSession.sparkContext.broadcast((numbers, network.flat().astype(np.float32)))
+    vocabulary, other_shares = Vocabulary.of(counts, known_shares)
+    network = train(docs, vocabulary.numbers, **settings)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network.flat().astype(np.float32)))
 
-    @pandas_udf("n_words long, network_sum double, word array<string>, times array<long>")
+    @pandas_udf("n_words long, known_sum double, word array<string>, times array<long>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        frequent, flat = shared.value
-        numbers = WordNumbers(frequent)
+        vocabulary, flat = shared.value
+        numbers, share_of = WordNumbers(vocabulary.numbers), vocabulary.shares.get
         network = WindowNetwork.of_flat(flat)
         for texts in batches:
-            parts = [pd.DataFrame({"n_words": [], "network_sum": [], "word": [], "times": []})] if texts.empty else []
+            parts = [pd.DataFrame({"n_words": [], "known_sum": [], "word": [], "times": []})] if texts.empty else []
             for start in range(0, len(texts), 64):
                 words = [split(t) for t in texts.iloc[start:start + 64]]
                 encoded = [word_numbers(w, numbers) for w in words]
-                rare = [Counter(map(w.__getitem__, np.flatnonzero(e < RARE).tolist())) for w, e in zip(words, encoded)]
-                parts.append(pd.DataFrame({"n_words": [len(w) for w in words],
-                                           "network_sum": text_sums(network, encoded),
-                                           "word": [list(r) for r in rare], "times": [list(r.values()) for r in rare]}))
+                known, others = text_sums(network, encoded), []
+                for i, (text, codes) in enumerate(zip(words, encoded)):
+                    rare = list(map(text.__getitem__, np.flatnonzero(codes < RARE).tolist()))
+                    shares = list(map(share_of, rare))
+                    known[i] += sum(filter(None, shares))
+                    others.append(Counter(word for word, share in zip(rare, shares) if share is None))
+                parts.append(pd.DataFrame({"n_words": [len(w) for w in words], "known_sum": known,
+                                           "word": [list(o) for o in others], "times": [list(o.values()) for o in others]}))
             yield pd.concat(parts)
 
     # Rows are numbered once and stored, since ids may repeat or be missing.
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", score("text").alias("s"))
                   .select("row", "doc_id", "s.*"), "network_scores")
-    # No word outside the vocabulary is frequent enough to fill a task of this join.
-    shares = (rows.select("row", F.inline(F.arrays_zip("word", "times"))).join(rare_shares(counts, numbers), "word")
+    # Tasks know the shares of all words but the rarest, so few words are left for this join.
+    shares = (rows.select("row", F.inline(F.arrays_zip("word", "times"))).join(other_shares, "word")
               .groupBy("row").agg(F.sum(F.col("times") * F.col("log_share")).alias("share_sum")))
-    total = F.col("network_sum") + F.coalesce("share_sum", F.lit(0.0))
+    total = F.col("known_sum") + F.coalesce("share_sum", F.lit(0.0))
     return rows.join(shares, "row", "left").select(
         "doc_id", "n_words", total.alias("log_likelihood"),
         F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"))

@@ -149,25 +149,46 @@ def test_network_gives_probabilities_and_its_gradient_lowers_the_loss():
     rng = np.random.default_rng(0)
     network.to_class += rng.normal(0, 0.3, network.to_class.shape).astype(np.float32)
     network.to_word += rng.normal(0, 0.3, network.to_word.shape).astype(np.float32)
-    around = np.repeat(rng.integers(0, masked_lm.EDGE, (1, 6)), masked_lm.EDGE, axis=0)
-    every = np.arange(masked_lm.EDGE)
-    assert np.exp(network.log_probabilities(around, every)).sum() == pytest.approx(1, abs=1e-4)
-    words = np.tile([5, 900, 1500, 700], 200).astype(np.int32)
-    around = masked_lm.neighbours(words)
-    before = network.log_probabilities(around, words).mean()
-    for _ in range(5):
-        network.learn(around, words, 0.05)
-    assert network.log_probabilities(around, words).mean() > before + 1
-
-
-def test_spaced_windows_are_a_share_of_all_windows():
-    numbers = masked_lm.WordNumbers({"a": 600, "b": 601, "c": 602, "": masked_lm.EDGE})
-    for n in (0, 1, 2, 30):
-        words = [random.Random(n).choice("abcxyz") for _ in range(n)]
-        every = masked_lm.word_numbers(words, numbers)
-        for first in (0, 1, 6):
-            around, gaps = masked_lm.spaced_windows(words, numbers, first, 4)
-            assert (around == masked_lm.neighbours(every)[first::4]).all() and (gaps == every[first::4]).all()
+    before, after = rng.integers(0, masked_lm.EDGE, (2, masked_lm.REACH)).astype(np.int32)
+    middles = [network.log_probabilities(np.concatenate([before, [word], after]).astype(np.int32))[0]
+               for word in range(masked_lm.EDGE)]
+    assert np.exp(middles).sum() == pytest.approx(1, abs=1e-4)
+    line = masked_lm.line_of([np.tile([5, 900, 1500, 700], 200).astype(np.int32)])
+    before, past = network.log_probabilities(line).mean(), [np.zeros_like(w) for w in network.weights()]
+    for _ in range(10):
+        network.learn(line, 0.3, past)
+    assert network.log_probabilities(line).mean() > before + 1
+
+
+def test_every_word_of_a_text_teaches_the_network():
+    text = np.arange(600, 609, dtype=np.int32)
+    for words in (text, text[:3], text[:1]):
+        network = masked_lm.WindowNetwork.start()
+        before = network.log_probabilities(masked_lm.line_of([words]))
+        network.learn(masked_lm.line_of([words]), 0.3, [np.zeros_like(w) for w in network.weights()])
+        assert (network.log_probabilities(masked_lm.line_of([words])) > before).all()
+
+
+def test_gradient_is_the_slope_of_the_log_probability():
+    rng = np.random.default_rng(4)
+    line = masked_lm.line_of([rng.integers(0, masked_lm.EDGE, n).astype(np.int32) for n in (5, 1, 9)])
+    network = masked_lm.WindowNetwork.start()
+    for weights in network.weights():
+        weights += rng.normal(0, 0.2, weights.shape).astype(np.float32)
+    moved = masked_lm.WindowNetwork.of_flat(network.flat())
+    moved.learn(line, 1e-3, [np.full_like(w, 1e4) for w in network.weights()])  # steps in proportion to the gradient
+    step = (moved.flat() - network.flat()).astype(float)
+    gain = moved.log_probabilities(line).sum() - network.log_probabilities(line).sum()
+    # A small step along the gradient gains its squared length, over the size of the step.
+    assert gain == pytest.approx((step ** 2).sum() / 1e-5, rel=0.05)
+
+
+def test_pieces_of_a_line_have_every_word_once():
+    texts = [np.full(n, 700 + n, np.int32) for n in (0, 5, 1, 40)]
+    line = masked_lm.line_of(texts)
+    for words in (1, 7, 1000):
+        middles = np.concatenate([p[masked_lm.REACH:-masked_lm.REACH] for p in masked_lm.pieces(line, words)])
+        assert (middles[middles != masked_lm.EDGE] == np.concatenate(texts)).all()
 
 
 def test_likelihood_prefers_texts_in_the_usual_order(spark):
@@ -177,7 +198,7 @@ def test_likelihood_prefers_texts_in_the_usual_order(spark):
     rng = random.Random(5)
     shuffled = [" ".join(rng.sample(t.split(), 60)) for t in usual[::30]]
     texts = usual + shuffled + ODD
-    rows = masked_lm.pseudo_likelihood(clashing(documents(spark, texts)), every=2, rounds=3).orderBy("doc_id").collect()
+    rows = masked_lm.pseudo_likelihood(clashing(documents(spark, texts)), rounds=[1] * 6).orderBy("doc_id").collect()
     assert [r["n_words"] for r in rows] == [len((t or "").split()) for t in texts]
     means = [r["mean_log_likelihood"] for r in rows]
     assert min(means[:300]) > max(means[300:310]) + 0.5
@@ -185,14 +206,15 @@ def test_likelihood_prefers_texts_in_the_usual_order(spark):
     assert all(math.isfinite(r["log_likelihood"]) and r["log_likelihood"] <= 0 for r in rows)
 
 
-def test_rare_words_of_one_stand_in_differ_by_their_frequency(spark):
+@pytest.mark.parametrize("known_shares", [masked_lm.KNOWN_SHARES, 0, 1])
+def test_rare_words_of_one_stand_in_differ_by_their_frequency(spark, known_shares):
     first = "rare0"
     second = next(w for w in (f"rare{i}" for i in itertools.count(1))
                   if crc32(w.encode()) % masked_lm.RARE == crc32(first.encode()) % masked_lm.RARE)
     frequent = " ".join(f"w{i}" for i in range(masked_lm.EDGE - masked_lm.RARE))
     texts = [frequent] * 9 + [f"w1 w2 {first} w3"] * 7 + [f"w1 w2 {second} w3"]
     docs = documents(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") > 9, F.col("doc_id")))
-    found = masked_lm.pseudo_likelihood(docs).where("n_words = 4").orderBy("doc_id").collect()
+    found = masked_lm.pseudo_likelihood(docs, known_shares).where("n_words = 4").orderBy("doc_id").collect()
     assert len(found) == 8
     assert found[0]["log_likelihood"] - found[7]["log_likelihood"] == pytest.approx(math.log(7), abs=1e-4)
 
