@@ -13,9 +13,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from storelens.llm.stored import stored
+
 ALLOW, BLOCK = "allow", "block"
 CONTEXT = 3          # most characters before the one predicted
-SLOTS = 1 << 15      # of the score table, which is sent to every task
+COMMON = 20_000      # sequences of characters whose ratios are sent to every task; all others are joined
 _START = " " * CONTEXT
 
 
@@ -48,61 +50,50 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return chosen
 
 
-def _slot(gram: Column) -> Column:
-    return F.pmod(F.xxhash64(gram), F.lit(SLOTS)).cast("int")
-
-
-def _positions(text: Column) -> Column:
-    """Places of the characters of a text that starts with ``_START``."""
+def _sequences(text: Column, lengths: Sequence[int]) -> Column:
+    """For every character of a text that starts with ``_START``, the last so many characters up to it."""
     size = F.length(text)
-    return F.when(size > CONTEXT, F.sequence(F.lit(CONTEXT + 1), size)).otherwise(F.expr("cast(array() as array<int>)"))
-
+    places = F.when(size > CONTEXT, F.sequence(F.lit(CONTEXT + 1), size)).otherwise(F.expr("cast(array() as array<int>)"))
+    return F.flatten(F.transform(places, lambda at: F.array(*[F.substring(text, at - n + 1, F.lit(n)) for n in lengths])))
 
-def _gram(text: Column, place: Column, context: int) -> Column:
-    return F.substring(text, place - context, F.lit(context + 1))
 
+def character_ratios(urls: DataFrame, smoothing: float = 0.1, alphabet: int = 128, least: int = 5) -> DataFrame:
+    """Log-ratio of accepted to rejected probability of each character after those before it: sequence, ratio.
 
-def character_ratios(urls: DataFrame, smoothing: float = 0.1, alphabet: int = 128, least: int = 5) -> list[float]:
-    """Log-ratio of accepted to rejected probability for each hashed character with its context.
-
-    ``urls`` has text and accepted (boolean). Contexts have 0 to ``CONTEXT``
-    characters. Character sequences seen fewer than ``least`` times get no
-    entry (NaN), so shorter contexts speak for them. Where two sequences
-    share a slot, the more frequent one keeps it. The list has ``SLOTS`` entries.
+    ``urls`` has text and accepted (boolean). The last character of a
+    sequence is predicted from the 0 to ``CONTEXT`` before it. Sequences seen
+    fewer than ``least`` times have no row, so shorter ones speak for them.
     """
-    grams = F.flatten(F.transform(
-        _positions(F.col("text")), lambda at: F.array(*[_gram(F.col("text"), at, k) for k in range(CONTEXT + 1)])))
-    counts = (urls.select(F.explode(grams).alias("gram"), "accepted").groupBy("gram")
-              .agg(F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad")))
-    same_context = Window.partitionBy(F.length("gram"), F.expr("substring(gram, 1, length(gram) - 1)"))
+    counts = (urls.select(F.explode(_sequences(F.col("text"), range(1, CONTEXT + 2))).alias("sequence"), "accepted")
+              .groupBy("sequence").agg(F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad")))
+    same_context = Window.partitionBy(F.length("sequence"), F.expr("substring(sequence, 1, length(sequence) - 1)"))
 
     def log_probability(column: str) -> Column:
         return F.log((F.col(column) + smoothing) / (F.sum(column).over(same_context) + smoothing * alphabet))
 
-    total = F.col("good") + F.col("bad")
-    table = (counts.withColumn("ratio", log_probability("good") - log_probability("bad")).where(total >= least)
-             .groupBy(_slot(F.col("gram")).alias("slot"))
-             .agg(F.max(F.struct(total.alias("n"), F.col("gram"), F.col("ratio"))).alias("top"))
-             .select("slot", "top.ratio"))
-    ratios = [float("nan")] * SLOTS
-    for slot, ratio in table.collect():  # at most SLOTS rows
-        ratios[slot] = ratio
-    return ratios
-
+    return (counts.withColumn("ratio", log_probability("good") - log_probability("bad"))
+            .where(F.col("good") + F.col("bad") >= least).select("sequence", "ratio"))
 
-def mean_ratio(text: Column, ratios: Sequence[float]) -> Column:
-    """Mean log-ratio per character, each with its longest known context; 0 for empty texts."""
-    table = F.split(F.lit(",".join(f"{r:.4g}" for r in ratios).replace("nan", "NaN")), ",").cast("array<double>")
 
-    def known(at: Column) -> Column:
-        value = F.lit(0.0)
-        for context in range(CONTEXT + 1):
-            value = F.nanvl(F.get(table, _slot(_gram(text, at, context))), value)
-        return value
+def mean_ratios(texts: DataFrame, ratios: DataFrame, common: int = COMMON) -> DataFrame:
+    """Mean log-ratio per character of every text, each with its longest known context: row, score.
 
-    places = _positions(text)
-    total = F.aggregate(places, F.lit(0.0), lambda sum_, at: sum_ + known(at))
-    return total / F.greatest(F.size(places), F.lit(1))
+    ``texts`` has row and text. The ratio of each distinct sequence is looked
+    up once. Those of the ``common`` most frequent sequences are sent to all
+    tasks, so no sequence that many texts share meets in one task. Texts
+    without any known character have no row.
+    """
+    places = texts.select("row", F.length("text").alias("size"),
+                          F.explode(_sequences(F.col("text"), [CONTEXT + 1])).alias("whole"))
+    endings = F.posexplode(F.array(*[F.expr(f"right(whole, {n})") for n in range(1, CONTEXT + 2)])).alias("n", "sequence")
+    known = stored(places.groupBy("whole").agg(F.count("*").alias("times")).select("whole", "times", endings)
+                   .join(ratios, "sequence").groupBy("whole", "times").agg(F.max_by("ratio", "n").alias("ratio")),
+                   "url_sequences")
+    top = known.orderBy(F.desc("times"), "whole").limit(common).select("whole", "ratio")
+    found = places.join(F.broadcast(top), "whole", "left")
+    rest = found.where("ratio is null").drop("ratio").join(known.select("whole", "ratio"), "whole")
+    return (found.where("ratio is not null").unionByName(rest).groupBy("row")
+            .agg((F.sum("ratio") / (F.first("size") - CONTEXT)).alias("score")))
 
 
 def best_cut(scored: DataFrame) -> float:
@@ -132,21 +123,22 @@ def judged_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     ``pages`` needs page_id and url; other columns are ignored. Returns one
     row per input row: page_id, host, path, rule (the longest that fits, or
     null), verdict (the rule's, else the models') and score (accepted minus
-    rejected log-likelihood per character). A fifth of the URLs under rules,
-    chosen by a hash of host and path, calibrates the score and trains nothing.
-    A null url or one without ``://`` has empty host and path and is judged by
-    its text. Without URLs of both verdicts all others are allowed.
+    rejected log-likelihood per character of the whole URL in lower case). A
+    fifth of the URLs under rules, chosen by a hash, calibrates the score and
+    trains nothing. A null url or one without ``://`` has empty host and path
+    and is judged by its text. Without URLs of both verdicts all others are
+    allowed. Repeated rows get the same verdict, and no rows give none.
     """
-    read = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "url")
-    spelled = F.when(F.col("host") == "", F.coalesce("url", F.lit(""))).otherwise(F.concat("host", "path"))
-    read = (read.withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
-            .withColumn("text", F.concat(F.lit(_START), F.lower(spelled))))
-    taught = read.where("fit is not null").select("text", (F.col("fit.verdict") == ALLOW).alias("accepted"))
+    read = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", host_of(F.col("url")).alias("host"),
+                        path_of(F.col("url")).alias("path"),
+                        F.concat(F.lit(_START), F.lower(F.coalesce("url", F.lit("")))).alias("text"))
+    read = stored(read.withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules)), "urls")
+    accepted = F.col("fit.verdict") == ALLOW
     held_out = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
-    ratios = character_ratios(taught.where(~held_out))
-    score = mean_ratio(F.col("text"), ratios)
-    cut = best_cut(taught.where(held_out).select(score.alias("score"), "accepted"))
-    scored = read.withColumn("score", score)
+    taught = read.where("fit is not null").select("row", "text", accepted.alias("accepted"), held_out.alias("held_out"))
+    scores = stored(mean_ratios(read, character_ratios(taught.where("not held_out"))), "url_scores")
+    scored = read.join(scores, "row", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
+    cut = best_cut(scored.where(F.col("fit").isNotNull() & held_out).select("score", accepted.alias("accepted")))
     verdict = F.when(F.col("score") >= cut, ALLOW).otherwise(BLOCK)
     return scored.select("page_id", "host", "path", F.col("fit.rule").alias("rule"),
                          F.coalesce("fit.verdict", verdict).alias("verdict"), "score")

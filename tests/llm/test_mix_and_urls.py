@@ -1,13 +1,16 @@
 """Source mixing and URL verdicts against plain versions."""
 
+import itertools
 import math
+import random
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from storelens.llm.source_mix import mixed, source_mix, source_targets, word_count
-from storelens.llm.url_filter import ALLOW, BLOCK, Rule, host_of, judged_urls, path_of
+from storelens.llm.url_filter import ALLOW, BLOCK, Rule, character_ratios, host_of, judged_urls, mean_ratios, path_of
 from tests.llm.rows import clashing, documents
 
 
@@ -111,3 +114,38 @@ def test_without_examples_all_urls_are_allowed(spark):
     pages = spark.createDataFrame([(1, "http://a.net/"), (1, "http://a.net/"), (2, None)], "page_id long, url string")
     assert [r["verdict"] for r in judged_urls(pages, RULES).collect()] == [ALLOW] * 3
     assert judged_urls(pages.limit(0), RULES).count() == 0
+
+
+def plain_scores(taught, texts, smoothing=0.1, alphabet=128, least=5):
+    """Mean log-ratio per character by counting every sequence in a dictionary."""
+    def sequences(text):
+        text = "   " + text
+        return [[text[at - n + 1:at + 1] for n in range(1, 5)] for at in range(3, len(text))]
+
+    counts, contexts = defaultdict(lambda: [0, 0]), defaultdict(lambda: [0, 0])
+    for text, accepted in taught:
+        for ending in itertools.chain(*sequences(text)):
+            counts[ending][not accepted] += 1
+            contexts[len(ending), ending[:-1]][not accepted] += 1
+
+    def ratio(endings):
+        known = [e for e in endings if sum(counts.get(e, (0,))) >= least]
+        if not known:
+            return 0
+        good, bad = ((n + smoothing) / (of + smoothing * alphabet)
+                     for n, of in zip(counts[known[-1]], contexts[len(known[-1]), known[-1][:-1]]))
+        return math.log(good / bad)
+
+    return [sum(map(ratio, sequences(t))) / max(len(t), 1) for t in texts]
+
+
+@pytest.mark.parametrize("common", [20_000, 3])
+def test_scores_equal_a_plain_model(spark, common):
+    rng = random.Random(3)
+    taught = [("".join(rng.choices("abc/." if good else "bcd/?", k=rng.randrange(30))), good) for good in (True, False) * 60]
+    texts = [t for t, _ in taught[:40]] + ["", "zz", "a?b", "a?c", "abcd" * 500, "é😀a"]
+    ratios = character_ratios(spark.createDataFrame([("   " + t, good) for t, good in taught], "text string, accepted boolean"))
+    rows = spark.createDataFrame([(i, "   " + t) for i, t in enumerate(texts)], "row long, text string")
+    found = {r["row"]: r["score"] for r in mean_ratios(rows, ratios, common).collect()}
+    assert [found.get(i, 0) for i in range(len(texts))] == pytest.approx(plain_scores(taught, texts))
+    assert found[42] != found[43]  # differ only after the question mark
