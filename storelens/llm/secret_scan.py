@@ -26,6 +26,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 SHORTEST = 12  # characters of a random string
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % SHORTEST)
+# Passwords with punctuation: all printable characters between two spaces or quotes, if letters, digits and signs mix.
+_PASSWORD = re.compile(r"""(?<![^\s"'])(?=[^\s"']*[0-9])(?=[^\s"']*[a-z])(?=[^\s"']*[A-Z])(?=[^\s"']*[!@#$%%^&*?~])"""
+                       r"""[!#-&(-~]{%d,64}(?![^\s"'])""" % SHORTEST)
+_PLAIN_SIGNS = re.compile(r"://|[<>(){}]|@[A-Za-z0-9-]+\.|&[a-z]+;")  # of links, mark-up, code, mail addresses
 _PARTS = (re.compile(r"[^/=]+"), re.compile(r"[^_-]+"))  # of paths and assignments, then of names
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WORDS = re.compile(r"[/=_-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[/=_-]+|$))+")  # and numbers, with separators
@@ -53,8 +57,12 @@ class RandomStrings:
         self.least = characters_per_token
 
     def find(self, text: str) -> list[tuple[int, int, str]]:
-        return [(start, 3, f"random:{start}:{end}")
-                for m in _CANDIDATE.finditer(text) for start, end in self._within(m[0], m.start())]
+        found = [span for m in _CANDIDATE.finditer(text) for span in self._within(m[0], m.start())]
+        for m in _PASSWORD.finditer(text):
+            # Signs are tokens of their own in ordinary text too, so the bound is lower.
+            if not _PLAIN_SIGNS.search(m[0]) and len(m[0]) < (self.least - 0.5) * len(self.encoding.encode_ordinary(m[0])):
+                found = [span for span in found if span[1] <= m.start() or span[0] >= m.end()] + [m.span()]
+        return [(start, 3, f"random:{start}:{end}") for start, end in sorted(found)]
 
     def _within(self, string: str, start: int, depth: int = 0) -> Iterator[tuple[int, int]]:
         """The whole string if it looks random, else those of its parts that do."""

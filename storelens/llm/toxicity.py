@@ -66,13 +66,42 @@ def telling_terms(examples: list[np.ndarray], labels: np.ndarray, least_z: float
     return np.flatnonzero((np.abs(toxic / n_toxic - clean / n_clean) >= least_z * error) & (clean + toxic > 2))
 
 
+def telling_pairs(examples: list[np.ndarray], labels: np.ndarray, least_z: float, terms: int = 2_000,
+                  pairs: int = 100) -> np.ndarray:
+    """Slots of terms that tell the classes apart only together with another term.
+
+    Of the most frequent ``terms``, those of up to ``pairs`` pairs whose
+    covariance differs most between the classes, by ``least_z`` standard
+    errors at least. A term that tells by itself makes no pair with neutral ones.
+    """
+    counts = np.bincount(np.concatenate(examples), minlength=SLOTS)
+    frequent = np.argsort(-counts, kind="stable")[:terms]
+    frequent = frequent[counts[frequent] > 2]
+    present = np.stack([np.isin(frequent, e) for e in examples]).astype(np.float32)
+    difference, error = 0.0, 0.0
+    for label in (0, 1):
+        own = present[labels == label]
+        p, both = own.mean(axis=0), own.T @ own / len(own)
+        q = 1 - p
+        covariance = both - np.outer(p, p)
+        one, other = p[:, None] - both, p[None, :] - both
+        spread = (both * np.outer(q, q) ** 2 + one * np.outer(q, p) ** 2 + other * np.outer(p, q) ** 2
+                  + (1 - both - one - other) * np.outer(p, p) ** 2)
+        difference = covariance - difference
+        error = error + (spread - covariance ** 2) / len(own)
+    z = np.triu(np.abs(difference) / np.sqrt(np.maximum(error, 1 / len(labels) ** 2)), 1)
+    strongest = np.argsort(-z, axis=None, kind="stable")[:pairs]
+    found = np.unravel_index(strongest[z.ravel()[strongest] >= least_z], z.shape)
+    return np.unique(frequent[np.concatenate(found)])
+
+
 def fit(examples: list[np.ndarray], labels: np.ndarray, factors: int = 4, epochs: int = 40,
-        batch: int = 64, rate: float = 0.02, decay: float = 1e-4, least_z: float = 4.5,
+        batch: int = 64, rate: float = 0.02, decay: float = 1e-4, least_z: float = 4.5, least_pair_z: float = 12,
         seed: int = 7) -> FactorizationMachine:
     """Fit by stochastic gradient steps with per-weight scaling (Adam).
 
-    Only terms that tell the classes apart (see ``telling_terms``) get
-    weights, so the thousands of neutral terms of a long text add no noise.
+    Only terms that tell the classes apart, alone (see ``telling_terms``) or
+    together with another (see ``telling_pairs``), get weights, so the thousands of neutral terms of a long text add no noise.
     Both classes weigh the same. Without examples of both, every score is
     the share of toxic examples (one half if there are none).
     """
@@ -81,7 +110,7 @@ def fit(examples: list[np.ndarray], labels: np.ndarray, factors: int = 4, epochs
     if toxic in (0.0, 1.0) or not len(labels):
         prior = min(max(toxic, 0.01), 0.99)
         return FactorizationMachine(float(np.log(prior / (1 - prior))), weights, vectors)
-    active = telling_terms(examples, labels, least_z)
+    active = np.union1d(telling_terms(examples, labels, least_z), telling_pairs(examples, labels, least_pair_z))
     present = np.stack([np.isin(active, e) for e in examples]).astype(np.float32)
     rng = np.random.default_rng(seed)
     table = np.concatenate([np.zeros((len(active), 1)), rng.normal(0, 0.01, (len(active), factors))], axis=1)

@@ -47,6 +47,16 @@ def test_toxicity_learns_that_only_a_pair_of_terms_is_toxic(spark, neutral):
     assert (found == [len(c) == 2 for c in cases[900:]]).mean() > 0.97
 
 
+def test_toxicity_learns_terms_that_tell_nothing_alone(neutral):
+    # Made-up stand-ins: "zorp" and "group" are as frequent in toxic as in clean texts; only both or neither is toxic.
+    rng = random.Random(2)
+    cases = [rng.choice([(), ("zorp",), ("group",), ("zorp", "group")]) for _ in range(1500)]
+    examples = [toxicity.text_terms(made_up_text(rng, neutral) + " " + " ".join(c)) for c in cases]
+    toxic = np.array([len(c) != 1 for c in cases], np.float32)
+    model = toxicity.fit(examples[:1000], toxic[:1000])
+    assert np.mean([(model.logit(e) > 0) == t for e, t in zip(examples[1000:], toxic[1000:])]) > 0.97
+
+
 def test_machine_adds_all_pairs():
     rng = np.random.default_rng(0)
     machine = toxicity.FactorizationMachine(0.3, rng.normal(size=toxicity.SLOTS), rng.normal(size=(toxicity.SLOTS, 4)))
