@@ -77,20 +77,22 @@ def telling_pairs(examples: list[np.ndarray], labels: np.ndarray, least_z: float
     counts = np.bincount(np.concatenate(examples), minlength=SLOTS)
     frequent = np.argsort(-counts, kind="stable")[:terms]
     frequent = frequent[counts[frequent] > 2]
-    present = np.stack([np.isin(frequent, e) for e in examples]).astype(np.float32)
-    difference, error = 0.0, 0.0
-    for label in (0, 1):
-        own = present[labels == label]
-        p, both = own.mean(axis=0), own.T @ own / len(own)
-        q = 1 - p
-        covariance = both - np.outer(p, p)
-        one, other = p[:, None] - both, p[None, :] - both
-        spread = (both * np.outer(q, q) ** 2 + one * np.outer(q, p) ** 2 + other * np.outer(p, q) ** 2
-                  + (1 - both - one - other) * np.outer(p, p) ** 2)
-        difference = covariance - difference
-        error = error + (spread - covariance ** 2) / len(own)
-    z = np.triu(np.abs(difference) / np.sqrt(np.maximum(error, 1 / len(labels) ** 2)), 1)
-    strongest = np.argsort(-z, axis=None, kind="stable")[:pairs]
+    classes = [np.stack([np.isin(frequent, e) for e, own in zip(examples, labels) if own == label]).astype(np.float32)
+               for label in (0, 1)]
+    z = np.zeros((len(frequent), len(frequent)), np.float32)
+    for start in range(0, len(frequent), 200):  # a few rows at a time, to save memory
+        rows = slice(start, start + 200)
+        difference, error = 0.0, 0.0
+        for present in classes:
+            p, both = present.mean(axis=0), present[:, rows].T @ present / len(present)
+            a, b = p[rows, None], p[None, :]
+            covariance, one, other = both - a * b, a - both, b - both
+            spread = (both * ((1 - a) * (1 - b)) ** 2 + one * ((1 - a) * b) ** 2 + other * (a * (1 - b)) ** 2
+                      + (1 - both - one - other) * (a * b) ** 2)
+            difference = covariance - difference
+            error = error + (spread - covariance ** 2) / len(present)
+        z[rows] = np.triu(np.abs(difference) / np.sqrt(np.maximum(error, 1 / len(labels) ** 2)), start + 1)
+    strongest = np.argpartition(z, -min(pairs, z.size), axis=None)[-pairs:]
     found = np.unravel_index(strongest[z.ravel()[strongest] >= least_z], z.shape)
     return np.unique(frequent[np.concatenate(found)])
 
