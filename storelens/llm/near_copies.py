@@ -146,7 +146,8 @@ def near_copies(docs: DataFrame, words: int = 3, distance: int = 3, blocks: int
     ``distance`` bits; a component holds all documents that links connect.
     Returns doc_id, fingerprint (16 hex digits) and component_id, the
     smallest ``doc_id`` of the component. Null and empty texts have
-    fingerprint zero and link like any other. Rows without id get a
+    fingerprint zero and link like any other. Repeated rows give repeated
+    results. Rows without id get a
     component only from documents with one. No rows give no rows.
 
     Equal fingerprints are one node. A group of more than ``tile_rows``

@@ -94,7 +94,8 @@ def secrets(docs: DataFrame, vocabulary: str, characters_per_token: float = 2.2)
     A struct of n_assign, n_access and n_hex (known forms), base_spans (those
     as kind:start:end in code points, by start and then kind) and spans (with
     the random strings added). Reads whole texts; null and empty texts have
-    no secrets. ``vocabulary`` is a file of tiktoken ranks, whose bytes travel
+    no secrets. Repeated rows get equal results, other columns are ignored, and
+    a table without rows gives none. ``vocabulary`` is a file of tiktoken ranks, whose bytes travel
     with the tasks.
     """
     with open(vocabulary, "rb") as file:

@@ -159,7 +159,8 @@ def toxicity(docs: DataFrame, model: FactorizationMachine) -> Column:
     """Column with the probability (0 to 1) that the ``text`` of ``docs`` is toxic.
 
     Reads whole texts; null counts as empty, and a text without words gets
-    the score of the bias alone.
+    the score of the bias alone. Equal texts get equal scores, other columns
+    are ignored, and a table without rows gives none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
