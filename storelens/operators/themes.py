@@ -8,6 +8,8 @@ from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
+from storelens.session import new_work_dir
+
 VOCABULARY = 10_000
 
 
@@ -19,6 +21,9 @@ def review_themes(processed: DataFrame, themes: int = 8, terms: int = 8, seed: i
     and theme: bank_code, theme, terms (its leading words), reviews, share (of
     the bank's reviews) and avg_rating. Reviews without a known word have
     theme null. No reviews, or none with words, give no themes.
+
+    Training reads the reviews many times, so their words are counted once
+    and stored. The ``VOCABULARY`` commonest words are known.
     """
     words = Pipeline(stages=[
         RegexTokenizer(inputCol="review_text", outputCol="words", pattern=r"\p{L}+", gaps=False),
@@ -28,7 +33,9 @@ def review_themes(processed: DataFrame, themes: int = 8, terms: int = 8, seed: i
     theme, leading = F.lit(None).cast("int"), None
     if not words.where(known).isEmpty():
         counter = CountVectorizer(inputCol="content", outputCol="counts", vocabSize=VOCABULARY).fit(words)
-        words = counter.transform(words)
+        path = new_work_dir(processed.sparkSession, "review_words")
+        counter.transform(words).select("bank_code", "rating", "content", "counts").write.parquet(path)
+        words = processed.sparkSession.read.parquet(path)
         model = LDA(k=themes, seed=seed, featuresCol="counts", maxIter=30, subsamplingRate=0.2).fit(words.where(known))
         words = model.transform(words).withColumn("weights", vector_to_array("topicDistribution"))
         strongest = (F.array_position("weights", F.array_max("weights")) - 1).cast("int")
