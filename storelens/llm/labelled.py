@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
@@ -22,6 +22,21 @@ def first_by_hash(ids: DataFrame, rows: int) -> DataFrame:
     return ids.where(place <= bound).orderBy(place, "doc_id").limit(rows)
 
 
+def first_of_each(ids: DataFrame, group: str, rows: int) -> DataFrame:
+    """At most ``rows`` different ids (``group``, doc_id) of every group, those with the least hash.
+
+    A rare group keeps all of its ids. Only about twice as many rows as
+    wanted of each group are shuffled, however many there are.
+    """
+    share = 2 * rows / F.col("n")
+    sizes = ids.groupBy(group).agg(F.approx_count_distinct("doc_id").alias("n"))
+    place = F.xxhash64("doc_id")
+    likely = (ids.join(F.broadcast(sizes), group).where(place / float(2 ** 64) + 0.5 <= share)
+              .select(group, "doc_id").distinct())
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(place, "doc_id"))
+    return likely.withColumn("rank", rank).where(F.col("rank") <= rows).drop("rank")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """Texts and 0/1 labels (text, label) of at most ``rows`` labelled documents.
 

@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from storelens.llm.labelled import first_by_hash
+from storelens.llm.labelled import first_of_each
 
 UNDETERMINED = "und"
 WORD_START = "▁"
@@ -82,12 +82,13 @@ class PieceModels:
         return result
 
 
-def train(docs: DataFrame, vocabulary: str, max_examples: int = 8_000, smoothing: float = 0.5) -> PieceModels:
+def train(docs: DataFrame, vocabulary: str, max_examples: int = 2_000, smoothing: float = 0.5) -> PieceModels:
     """Piece probabilities of every language among labelled documents.
 
     ``docs`` needs doc_id, text and lang; rows without lang teach nothing.
-    At most ``max_examples`` documents, chosen by a hash of their id, are
-    cut into pieces. ``vocabulary`` is a sentencepiece model file; its bytes
+    At most ``max_examples`` documents of every language, chosen by a hash of
+    their id, are cut into pieces, so a rare language is learned however large
+    the others are. ``vocabulary`` is a sentencepiece model file; its bytes
     travel with the tasks, so executors need no copy of it.
     """
     with open(vocabulary, "rb") as file:
@@ -106,10 +107,10 @@ def train(docs: DataFrame, vocabulary: str, max_examples: int = 8_000, smoothing
                         pieces[piece] += n
                 yield pd.DataFrame({"lang": lang, "piece": list(pieces), "n": list(pieces.values())})
 
-    chosen = first_by_hash(docs.where("lang is not null and doc_id is not null").select("doc_id"),
-                           max_examples).distinct()
+    chosen = first_of_each(docs.where("lang is not null and doc_id is not null").select("lang", "doc_id"),
+                           "lang", max_examples)
     counts = (docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-              .join(F.broadcast(chosen), "doc_id").select("text", "lang")
+              .join(F.broadcast(chosen), ["lang", "doc_id"]).select("text", "lang")
               .mapInPandas(count_pieces, "lang string, piece string, n long")
               .groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas())
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens.llm import language, masked_lm, quality, toxicity
-from storelens.llm.labelled import in_fold, labelled_sample
+from storelens.llm.labelled import first_of_each, in_fold, labelled_sample
 from tests.llm.rows import clashing, documents
 
 ODD = [None, "", "  ", "!?", "12 34", "w" * 200_000, "word " * 50_000, "\ud7ff 😀 é"]
@@ -134,6 +134,15 @@ def test_word_probability_sums_over_all_segmentations():
     assert np.exp(models.word_log_probabilities(words)) == pytest.approx(np.array([total("▁" + w) for w in words]))
 
 
+def test_a_rare_group_keeps_all_ids_beside_a_large_one(spark):
+    ids = spark.range(5_003).selectExpr("id as doc_id", "if(id < 5000, 'common', 'rare') as lang")
+    chosen = first_of_each(ids.union(ids), "lang", 50)
+    assert chosen.distinct().groupBy("lang").count().orderBy("lang").collect() == [("common", 50), ("rare", 3)]
+    least = ids.where("lang = 'common'").orderBy(F.xxhash64("doc_id")).limit(50)
+    assert chosen.where("lang = 'common'").join(least, "doc_id").count() == 50
+    assert first_of_each(ids.limit(0), "lang", 50).count() == 0
+
+
 def test_language_of_unseen_sentences_and_odd_texts(spark, pieces):
     english = "the cat and the dog were sleeping under this old tree when some rain began to fall".split()
     german = "die katze und der hund schliefen unter diesem alten baum als etwas regen zu fallen begann".split()
