@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import chain, pairwise
 from zlib import crc32
 
 import numpy as np
@@ -34,7 +35,8 @@ REACH = max(WINDOW)
 _BATCH = 2048                    # words learned from at once
 _SCORED = 1 << 13                # words scored at once
 KNOWN_SHARES = 200_000           # rarer words whose shares every task knows
-REMEMBERED = 400_000             # words whose numbers a task keeps
+REMEMBERED = 400_000             # other words whose stand-ins a task keeps
+TOGETHER = 64                    # texts worked on at once
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -74,10 +76,14 @@ def stand_in(word: str) -> int:
 
 @dataclass
 class Vocabulary:
-    """What tasks know of all words: numbers, and for rare words their log-share in their stand-in."""
+    """What tasks know of all words: frequent ones by themselves, rare ones by their log-share in their stand-in.
 
-    numbers: dict[str, int]
-    shares: dict[str, float]
+    A word is looked up once, for its place in both arrays.
+    """
+
+    places: dict[str, int]
+    numbers: np.ndarray      # what the network knows each word by
+    log_shares: np.ndarray   # 0 for frequent words
 
     @classmethod
     def of(cls, counts: DataFrame, known_shares: int = KNOWN_SHARES) -> tuple[Vocabulary, DataFrame]:
@@ -87,46 +93,91 @@ class Vocabulary:
         """
         top = most_frequent(counts, EDGE - RARE + known_shares)
         frequent, known = top[:EDGE - RARE], top[EDGE - RARE:]
-        numbers = {word: i + RARE for i, (word, _) in enumerate(frequent)} | {"": EDGE}
         places = counts.withColumn("stand_in", F.crc32(F.encode("word", "UTF-8")) % RARE)
         sums = dict.fromkeys(range(RARE), 0) | {
             row["stand_in"]: row["total"] for row in places.groupBy("stand_in").agg(F.sum("n").alias("total")).collect()}
         for word, n in frequent:
             sums[stand_in(word)] -= n
-        shares = {word: float(np.log(n / sums[stand_in(word)])) for word, n in known}
+        stand_ins = [stand_in(word) for word, _ in known]
+        log_shares = [float(np.log(n / sums[number])) for (_, n), number in zip(known, stand_ins)]
         totals = F.create_map(*[F.lit(v) for pair in sums.items() for v in pair])
         # Words as frequent as the last known one may be in both; those that are known are not looked up.
         rest = places.where(F.col("n") <= (top[-1][1] if len(top) == EDGE - RARE + known_shares else 0))
         share = F.try_divide("n", totals[F.col("stand_in")])
-        return cls(numbers, shares), rest.select("word", F.log(share).alias("log_share"))
+        return cls({word: i for i, (word, _) in enumerate(top)},
+                   np.array([*range(RARE, RARE + len(frequent)), *stand_ins], np.uint16),
+                   np.array([0.0] * len(frequent) + log_shares)), rest.select("word", F.log(share).alias("log_share"))
 
 
 def split(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-class WordNumbers(dict):
-    """Numbers of words: frequent ones as given, all others by a hash.
+class WordPlaces(dict):
+    """Places of the words of a vocabulary; for all others, the stand-in ``s`` as ``~s``, which is negative.
 
     Hashed words are remembered for a while; long ones are not, so memory stays bounded.
     """
 
-    def __init__(self, frequent: dict[str, int]):
-        super().__init__(frequent)
-        self.frequent = frequent
+    def __init__(self, known: dict[str, int]):
+        super().__init__(known)
+        self.known = known
 
     def __missing__(self, word: str) -> int:
-        number = stand_in(word)
+        place = ~stand_in(word)
         if len(word) <= 32:
-            if len(self) > REMEMBERED:
+            if len(self) > len(self.known) + REMEMBERED:
                 self.clear()
-                self.update(self.frequent)
-            self[word] = number
-        return number
+                self.update(self.known)
+            self[word] = place
+        return place
+
 
+def encoded(texts: Sequence[str | None], vocabulary: Vocabulary, places: WordPlaces) -> pd.DataFrame:
+    """The words of each text as the network knows them, and what completes their probabilities.
 
-def word_numbers(words: list[str], numbers: WordNumbers) -> np.ndarray:
-    return np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
+    numbers: two bytes a word; share_sum: log-shares of all words of the
+    vocabulary; word, times: the other words, whose shares are not known here.
+    """
+    words = [split(text) for text in texts]
+    ends = np.cumsum([0, *map(len, words)])
+    line = list(chain.from_iterable(words))
+    found = np.fromiter(map(places.__getitem__, line), np.int32, len(line))
+    numbers, log_shares = (~found).astype(np.uint16), np.zeros(len(line))
+    known = found >= 0
+    numbers[known], log_shares[known] = vocabulary.numbers[found[known]], vocabulary.log_shares[found[known]]
+    text_of = np.repeat(np.arange(len(words)), np.diff(ends))
+    at = np.flatnonzero(~known)
+    rest, rest_ends = [line[i] for i in at.tolist()], np.searchsorted(at, ends).tolist()
+    others = [Counter(rest[a:b]) for a, b in pairwise(rest_ends)]
+    return pd.DataFrame({
+        "n_words": np.diff(ends), "numbers": [numbers[a:b].tobytes() for a, b in pairwise(ends.tolist())],
+        "share_sum": np.bincount(text_of, log_shares, len(words)),
+        "word": [list(o) for o in others], "times": [list(o.values()) for o in others]})
+
+
+def encoded_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``docs`` with their words as numbers, stored: training and scoring both read these instead of the texts.
+
+    Rows are numbered, since ids may repeat or be missing.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @pandas_udf("n_words long, numbers binary, share_sum double, word array<string>, times array<long>")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        places = WordPlaces(shared.value.places)
+        for texts in batches:
+            yield pd.concat([encoded(texts.iloc[start:start + TOGETHER], shared.value, places)
+                             for start in range(0, max(len(texts), 1), TOGETHER)])
+
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"),
+                              encode("text").alias("e")).select("row", "doc_id", "text_hash", "e.*"), "encoded_documents")
+
+
+def texts_together(numbers: pd.Series) -> Iterator[list[np.ndarray]]:
+    """Encoded texts, a few at a time."""
+    for start in range(0, len(numbers), TOGETHER):
+        yield [np.frombuffer(text, np.uint16) for text in numbers.iloc[start:start + TOGETHER]]
 
 
 def line_of(texts: list[np.ndarray]) -> np.ndarray:
@@ -149,6 +200,7 @@ class WindowNetwork:
     places: np.ndarray       # window places x WIDTH
     to_class: np.ndarray     # WIDTH + 1 x CLASSES
     to_word: np.ndarray      # CLASSES x WIDTH + 1 x CLASS_WORDS
+    room: dict[int, np.ndarray] = field(default_factory=dict, repr=False)
 
     SHAPES = ((EDGE + 1, WIDTH), (len(WINDOW), WIDTH), (WIDTH + 1, CLASSES), (CLASSES, WIDTH + 1, CLASS_WORDS))
 
@@ -171,32 +223,38 @@ class WindowNetwork:
         return cls(*[part.reshape(shape).astype(np.float32)
                      for part, shape in zip(np.split(flat[:ends[-1]], ends[:-1]), cls.SHAPES)])
 
+    def logits(self, words: int, width: int) -> np.ndarray:
+        """Room for ``width`` values a word, used again for each piece: fresh memory costs more than filling it."""
+        if len(self.room.get(width, ())) < words:
+            self.room[width] = np.empty((words, width), np.float32)
+        return self.room[width][:words]
+
     def hidden(self, near: np.ndarray) -> np.ndarray:
-        """``tanh`` of the weighted neighbours of each word; ``near`` has the vectors of a whole piece."""
-        gaps = len(near) - 2 * REACH
-        flat, total, part = near.ravel(), np.zeros(gaps * WIDTH, np.float32), np.empty(gaps * WIDTH, np.float32)
+        """``tanh`` of the weighted neighbours of each word; ``near`` has a column for each word of a whole piece."""
+        total = np.zeros((WIDTH, near.shape[1] - 2 * REACH), np.float32)
+        part = np.empty_like(total)
         for at, place in zip(WINDOW, self.places):
-            start = (REACH + at) * WIDTH
-            total += np.multiply(flat[start:start + len(total)], np.tile(place, gaps), out=part)
-        return np.tanh(total, out=total).reshape(gaps, WIDTH)
+            total += np.multiply(near[:, _seen_from_gaps(at, near.shape[1])], place[:, None], out=part)
+        return np.tanh(total, out=total).T
 
     def inputs(self, near: np.ndarray, order: np.ndarray) -> np.ndarray:
         """Hidden values in the given order, and a constant."""
         inputs = np.ones((len(order), WIDTH + 1), np.float32)
-        inputs[:, :WIDTH] = self.hidden(near).take(order, axis=0)
+        inputs[:, :WIDTH] = np.ascontiguousarray(self.hidden(near)).take(order, axis=0)
         return inputs
 
     def log_probabilities(self, piece: np.ndarray) -> np.ndarray:
         """Log-probability of each word of a piece given the words around it; 0 for edges."""
         words = piece[REACH:-REACH]
         order, parts = _by_class(words)
-        hidden = self.inputs(self.vectors.take(piece, axis=0), order)
+        hidden = self.inputs(np.ascontiguousarray(self.vectors.take(piece, axis=0).T), order)
         groups, members = np.divmod(words[order], CLASS_WORDS)
-        logits = np.empty((len(order), CLASS_WORDS), np.float32)
+        logits = self.logits(len(order), CLASS_WORDS)
         for a, b in parts:
             np.matmul(hidden[a:b], self.to_word[groups[a]], out=logits[a:b])
+        of_class = np.matmul(hidden, self.to_class, out=self.logits(len(order), CLASSES))
         result = np.zeros(len(words))
-        result[order] = _log_softmax_at(hidden @ self.to_class, groups) + _log_softmax_at(logits, members)
+        result[order] = _log_softmax_at(of_class, groups) + _log_softmax_at(logits, members)
         return result
 
     def learn(self, piece: np.ndarray, rate: float, past: list[np.ndarray]) -> None:
@@ -209,34 +267,44 @@ class WindowNetwork:
         if not len(order):
             return
         near = self.vectors.take(piece, axis=0)
-        hidden = self.inputs(near, order)
+        columns = np.ascontiguousarray(near.T)  # long rows are much faster to add up than short ones
+        hidden = self.inputs(columns, order)
         groups, members = np.divmod(piece[REACH:-REACH][order], CLASS_WORDS)
         each = np.arange(len(order))
-        class_error = _softmax(hidden @ self.to_class)
-        class_error[each, groups] -= 1
-        word_error = np.empty((len(order), CLASS_WORDS), np.float32)
-        for a, b in parts:
-            np.matmul(hidden[a:b], self.to_word[groups[a]], out=word_error[a:b])
+        class_error = _softmax(np.matmul(hidden, self.to_class, out=self.logits(len(order), CLASSES)))
+        class_error.ravel()[each * CLASSES + groups] -= 1
+        word_error = self.logits(len(order), CLASS_WORDS)
+        own = [(slice(a, b), groups[a]) for a, b in parts]
+        for those, group in own:
+            np.matmul(hidden[those], self.to_word[group], out=word_error[those])
         word_error = _softmax(word_error)
-        word_error[each, members] -= 1
-        back = class_error @ self.to_class.T
-        to_word = np.zeros_like(self.to_word)
-        for a, b in parts:
-            back[a:b] += word_error[a:b] @ self.to_word[groups[a]].T
-            np.matmul(hidden[a:b].T, word_error[a:b], out=to_word[groups[a]])
+        word_error.ravel()[each * CLASS_WORDS + members] -= 1
+        back, to_word = np.empty_like(hidden), np.zeros_like(self.to_word)
+        for those, group in own:
+            np.matmul(word_error[those], self.to_word[group].T, out=back[those])
+            np.matmul(hidden[those].T, word_error[those], out=to_word[group])
+        back += class_error @ self.to_class.T
         back *= 1 - hidden * hidden
         at_gaps = np.zeros((len(piece) - 2 * REACH, WIDTH), np.float32)
         at_gaps[order] = back[:, :WIDTH]
-        to_near, places, part = np.zeros_like(near), np.empty_like(self.places), np.empty_like(at_gaps)
+        gap_columns = np.ascontiguousarray(at_gaps.T)
+        to_near, places, part = np.zeros_like(columns), np.empty_like(self.places), np.empty_like(gap_columns)
         for i, at in enumerate(WINDOW):
-            those = slice(REACH + at, len(piece) - REACH + at)
+            those = _seen_from_gaps(at, len(piece))
             places[i] = np.einsum("nw,nw->w", near[those], at_gaps)
-            np.multiply(at_gaps.ravel(), np.tile(self.places[i], len(at_gaps)), out=part.ravel())
-            to_near[those] += part
-        gradients = [_sums_by_row(piece, to_near), places, hidden.T @ class_error, to_word]
+            to_near[:, those] += np.multiply(gap_columns, self.places[i][:, None], out=part)
+        gradients = [_sums_by_word(piece, to_near), places, hidden.T @ class_error, to_word]
         for weights, gradient, squares in zip(self.weights(), gradients, past):
-            squares += gradient * gradient
-            weights -= np.float32(rate) * gradient / np.sqrt(squares + 1)
+            step = gradient * gradient
+            squares += step
+            np.sqrt(np.add(squares, 1, out=step), out=step)
+            gradient *= np.float32(rate)
+            weights -= np.divide(gradient, step, out=step)
+
+
+def _seen_from_gaps(at: int, words: int) -> slice:
+    """The neighbours at place ``at`` of all gaps of a piece with so many words."""
+    return slice(REACH + at, words - REACH + at)
 
 
 def _by_class(words: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
@@ -252,35 +320,37 @@ def _runs(ordered: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges, edges[1:])) if len(ordered) else []
 
 
-def _sums_by_row(rows: np.ndarray, changes: np.ndarray) -> np.ndarray:
-    """The sum of all changes to each row of the word vectors."""
-    order = np.argsort(rows.astype(np.uint16), kind="stable")
-    ordered = rows[order]
-    starts = [a for a, _ in _runs(ordered)]
+def _sums_by_word(words: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """The sum of all changes to the vector of each word; ``changes`` has a column for each of ``words``."""
+    order = np.argsort(words.astype(np.uint16), kind="stable")
+    ordered = words[order]
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
     sums = np.zeros((EDGE + 1, WIDTH), np.float32)
-    sums[ordered[starts]] = np.add.reduceat(changes[order], starts, axis=0)
+    sums[ordered[starts]] = np.add.reduceat(changes.take(order, axis=1), starts, axis=1).T
     return sums
 
 
+def _tame(logits: np.ndarray) -> np.ndarray:
+    """``logits``, lowered in place where an exponential could overflow or vanish."""
+    if max(logits.max(initial=0), -logits.min(initial=0)) > 60:
+        logits -= logits.max(axis=1, keepdims=True)
+    return logits
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     """Replaces ``logits`` by probabilities."""
-    if np.abs(logits).max(initial=0) > 60:  # else no exponential overflows or vanishes
-        logits -= logits.max(axis=1, keepdims=True)
-    np.exp(logits, out=logits)
+    np.exp(_tame(logits), out=logits)
     logits /= logits @ np.ones((logits.shape[1], 1), np.float32)
     return logits
 
 
 def _log_softmax_at(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    if np.abs(logits).max(initial=0) > 60:  # else no exponential overflows or vanishes
-        logits -= logits.max(axis=1, keepdims=True)
-    picked = logits[np.arange(len(chosen)), chosen].astype(np.float64)
+    picked = _tame(logits)[np.arange(len(chosen)), chosen].astype(np.float64)
     return picked - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], np.float32))
 
 
-def train(docs: DataFrame, numbers: dict[str, int], rounds: Sequence[int] = (16, 1),
-          rate: float = 0.3) -> WindowNetwork:
-    """Train on every word of all documents.
+def train(docs: DataFrame, rounds: Sequence[int] = (16, 1), rate: float = 0.3) -> WindowNetwork:
+    """Train on every word of all encoded documents.
 
     In each round every task walks through its documents from the common
     weights, and the results are averaged, weighted by the words seen. The
@@ -292,16 +362,14 @@ def train(docs: DataFrame, numbers: dict[str, int], rounds: Sequence[int] = (16,
     network = WindowNetwork.start()
     slices = -(-len(network.flat()) // SLICE)
     for one_in in rounds:
-        shared = context.broadcast((numbers, network.flat()))
+        shared = context.broadcast(network.flat())
 
         def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            frequent, flat = shared.value
-            numbers = WordNumbers(frequent)
+            flat = shared.value
             own, seen = WindowNetwork.of_flat(flat), 0
             past = [np.zeros_like(w) for w in own.weights()]
             for rows in batches:
-                for start in range(0, len(rows), 64):
-                    texts = [word_numbers(split(text), numbers) for text in rows["text"].iloc[start:start + 64]]
+                for texts in texts_together(rows["numbers"]):
                     for piece in pieces(line_of(texts), _BATCH):
                         own.learn(piece, rate, past)
                     seen += sum(map(len, texts))
@@ -311,8 +379,8 @@ def train(docs: DataFrame, numbers: dict[str, int], rounds: Sequence[int] = (16,
                 yield pd.DataFrame({"slice": np.arange(slices), "weights": list(padded.reshape(slices, SLICE)),
                                     "seen": float(seen)})
 
-        chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0)
-        parts = (chosen.select("text").mapInPandas(walk, "slice int, weights array<double>, seen double")
+        chosen = docs.where(F.pmod("text_hash", F.lit(one_in)) == 0)
+        parts = (chosen.select("numbers").mapInPandas(walk, "slice int, weights array<double>, seen double")
                  .groupBy("slice").agg(Summarizer.mean(array_to_vector("weights"), F.col("seen")).alias("mean"))
                  .select("slice", vector_to_array("mean").alias("mean")).collect())
         if parts:
@@ -338,38 +406,22 @@ def pseudo_likelihood(docs: DataFrame, known_shares: int = KNOWN_SHARES, **setti
     words, sum 0 and a null mean. Repeated rows count again in training.
     ``settings`` are those of ``train``.
     """
-    counts = word_counts(docs)
-    vocabulary, other_shares = Vocabulary.of(counts, known_shares)
-    network = train(docs, vocabulary.numbers, **settings)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network.flat().astype(np.float32)))
-
-    @pandas_udf("n_words long, known_sum double, word array<string>, times array<long>")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        vocabulary, flat = shared.value
-        numbers, share_of = WordNumbers(vocabulary.numbers), vocabulary.shares.get
-        network = WindowNetwork.of_flat(flat)
-        for texts in batches:
-            parts = [pd.DataFrame({"n_words": [], "known_sum": [], "word": [], "times": []})] if texts.empty else []
-            for start in range(0, len(texts), 64):
-                words = [split(t) for t in texts.iloc[start:start + 64]]
-                encoded = [word_numbers(w, numbers) for w in words]
-                known, others = text_sums(network, encoded), []
-                for i, (text, codes) in enumerate(zip(words, encoded)):
-                    rare = list(map(text.__getitem__, np.flatnonzero(codes < RARE).tolist()))
-                    shares = list(map(share_of, rare))
-                    known[i] += sum(filter(None, shares))
-                    others.append(Counter(word for word, share in zip(rare, shares) if share is None))
-                parts.append(pd.DataFrame({"n_words": [len(w) for w in words], "known_sum": known,
-                                           "word": [list(o) for o in others], "times": [list(o.values()) for o in others]}))
-            yield pd.concat(parts)
-
-    # Rows are numbered once and stored, since ids may repeat or be missing.
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", score("text").alias("s"))
-                  .select("row", "doc_id", "s.*"), "network_scores")
+    vocabulary, other_shares = Vocabulary.of(word_counts(docs), known_shares)
+    texts = encoded_documents(docs, vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(train(texts, **settings).flat().astype(np.float32))
+
+    @pandas_udf("double")
+    def network_sum(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        network = WindowNetwork.of_flat(shared.value)
+        for numbers in batches:
+            yield pd.Series(np.concatenate([[], *(text_sums(network, some) for some in texts_together(numbers))]))
+
+    rows = stored(texts.select("row", "doc_id", "n_words", (F.col("share_sum") + network_sum("numbers")).alias("known_sum")),
+                  "network_scores")
     # Tasks know the shares of all words but the rarest, so few words are left for this join.
-    shares = (rows.select("row", F.inline(F.arrays_zip("word", "times"))).join(other_shares, "word")
-              .groupBy("row").agg(F.sum(F.col("times") * F.col("log_share")).alias("share_sum")))
-    total = F.col("known_sum") + F.coalesce("share_sum", F.lit(0.0))
+    shares = (texts.select("row", F.inline(F.arrays_zip("word", "times"))).join(other_shares, "word")
+              .groupBy("row").agg(F.sum(F.col("times") * F.col("log_share")).alias("other_sum")))
+    total = F.col("known_sum") + F.coalesce("other_sum", F.lit(0.0))
     return rows.join(shares, "row", "left").select(
         "doc_id", "n_words", total.alias("log_likelihood"),
         F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"))

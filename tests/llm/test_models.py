@@ -210,6 +210,28 @@ def test_pieces_of_a_line_have_every_word_once():
         assert (middles[middles != masked_lm.EDGE] == np.concatenate(texts)).all()
 
 
+def test_texts_are_encoded_once_with_all_that_scoring_needs():
+    vocabulary = masked_lm.Vocabulary({"the": 0, "cat": 1}, np.array([600, 7], np.uint16), np.array([0, -1.5]))
+    texts = ["The cat saw the cat", None, "", "new new cat"]
+    found = masked_lm.encoded(texts, vocabulary, masked_lm.WordPlaces(vocabulary.places))
+    saw, new = masked_lm.stand_in("saw"), masked_lm.stand_in("new")
+    assert [n.tolist() for some in masked_lm.texts_together(found["numbers"]) for n in some] == [
+        [600, 7, saw, 600, 7], [], [], [new, new, 7]]
+    assert found["n_words"].tolist() == [5, 0, 0, 3]
+    assert found["share_sum"].tolist() == [-3, 0, 0, -1.5]
+    assert list(map(dict, map(zip, found["word"], found["times"]))) == [{"saw": 1}, {}, {}, {"new": 2}]
+
+
+def test_pieces_share_their_largest_arrays():
+    network, rng = masked_lm.WindowNetwork.start(), np.random.default_rng(6)
+    lines = [masked_lm.line_of([rng.integers(0, masked_lm.EDGE, n).astype(np.int32)]) for n in (900, 20, 900)]
+    alone = [masked_lm.WindowNetwork.start().log_probabilities(line) for line in lines]
+    first = network.log_probabilities(lines[0])
+    room = {width: id(values) for width, values in network.room.items()}
+    assert all((a == b).all() for a, b in zip([first, *map(network.log_probabilities, lines[1:])], alone))
+    assert room and room == {width: id(values) for width, values in network.room.items()}
+
+
 def test_likelihood_prefers_texts_in_the_usual_order(spark):
     # Made-up language in which each word is followed by a fixed one.
     cycle = [f"w{i}" for i in range(12)]
