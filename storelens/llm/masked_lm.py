@@ -200,7 +200,7 @@ class WindowNetwork:
     places: np.ndarray       # window places x WIDTH
     to_class: np.ndarray     # WIDTH + 1 x CLASSES
     to_word: np.ndarray      # CLASSES x WIDTH + 1 x CLASS_WORDS
-    room: dict[int, np.ndarray] = field(default_factory=dict, repr=False)
+    room: dict[str, np.ndarray] = field(default_factory=dict, repr=False)
 
     SHAPES = ((EDGE + 1, WIDTH), (len(WINDOW), WIDTH), (WIDTH + 1, CLASSES), (CLASSES, WIDTH + 1, CLASS_WORDS))
 
@@ -223,11 +223,11 @@ class WindowNetwork:
         return cls(*[part.reshape(shape).astype(np.float32)
                      for part, shape in zip(np.split(flat[:ends[-1]], ends[:-1]), cls.SHAPES)])
 
-    def logits(self, words: int, width: int) -> np.ndarray:
+    def logits(self, of: str, words: int, width: int) -> np.ndarray:
         """Room for ``width`` values a word, used again for each piece: fresh memory costs more than filling it."""
-        if len(self.room.get(width, ())) < words:
-            self.room[width] = np.empty((words, width), np.float32)
-        return self.room[width][:words]
+        if len(self.room.get(of, ())) < words:
+            self.room[of] = np.empty((words, width), np.float32)
+        return self.room[of][:words]
 
     def hidden(self, near: np.ndarray) -> np.ndarray:
         """``tanh`` of the weighted neighbours of each word; ``near`` has a column for each word of a whole piece."""
@@ -249,10 +249,10 @@ class WindowNetwork:
         order, parts = _by_class(words)
         hidden = self.inputs(np.ascontiguousarray(self.vectors.take(piece, axis=0).T), order)
         groups, members = np.divmod(words[order], CLASS_WORDS)
-        logits = self.logits(len(order), CLASS_WORDS)
+        logits = self.logits("words", len(order), CLASS_WORDS)
         for a, b in parts:
             np.matmul(hidden[a:b], self.to_word[groups[a]], out=logits[a:b])
-        of_class = np.matmul(hidden, self.to_class, out=self.logits(len(order), CLASSES))
+        of_class = np.matmul(hidden, self.to_class, out=self.logits("classes", len(order), CLASSES))
         result = np.zeros(len(words))
         result[order] = _log_softmax_at(of_class, groups) + _log_softmax_at(logits, members)
         return result
@@ -271,18 +271,18 @@ class WindowNetwork:
         hidden = self.inputs(columns, order)
         groups, members = np.divmod(piece[REACH:-REACH][order], CLASS_WORDS)
         each = np.arange(len(order))
-        class_error = _softmax(np.matmul(hidden, self.to_class, out=self.logits(len(order), CLASSES)))
+        class_error = _softmax(np.matmul(hidden, self.to_class, out=self.logits("classes", len(order), CLASSES)))
         class_error.ravel()[each * CLASSES + groups] -= 1
-        word_error = self.logits(len(order), CLASS_WORDS)
-        own = [(slice(a, b), groups[a]) for a, b in parts]
+        word_error = self.logits("words", len(order), CLASS_WORDS)
+        own = [(slice(a, b), int(groups[a])) for a, b in parts]
         for those, group in own:
-            np.matmul(hidden[those], self.to_word[group], out=word_error[those])
+            np.dot(hidden[those], self.to_word[group], out=word_error[those])
         word_error = _softmax(word_error)
         word_error.ravel()[each * CLASS_WORDS + members] -= 1
         back, to_word = np.empty_like(hidden), np.zeros_like(self.to_word)
         for those, group in own:
-            np.matmul(word_error[those], self.to_word[group].T, out=back[those])
-            np.matmul(hidden[those].T, word_error[those], out=to_word[group])
+            np.dot(word_error[those], self.to_word[group].T, out=back[those])
+            np.dot(hidden[those].T, word_error[those], out=to_word[group])
         back += class_error @ self.to_class.T
         back *= 1 - hidden * hidden
         at_gaps = np.zeros((len(piece) - 2 * REACH, WIDTH), np.float32)
@@ -324,9 +324,9 @@ def _sums_by_word(words: np.ndarray, changes: np.ndarray) -> np.ndarray:
     """The sum of all changes to the vector of each word; ``changes`` has a column for each of ``words``."""
     order = np.argsort(words.astype(np.uint16), kind="stable")
     ordered = words[order]
-    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
     sums = np.zeros((EDGE + 1, WIDTH), np.float32)
-    sums[ordered[starts]] = np.add.reduceat(changes.take(order, axis=1), starts, axis=1).T
+    sums[ordered[starts]] = np.add.reduceat(changes[:, order], starts, axis=1).T
     return sums
 
 

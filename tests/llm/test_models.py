@@ -227,9 +227,9 @@ def test_pieces_share_their_largest_arrays():
     lines = [masked_lm.line_of([rng.integers(0, masked_lm.EDGE, n).astype(np.int32)]) for n in (900, 20, 900)]
     alone = [masked_lm.WindowNetwork.start().log_probabilities(line) for line in lines]
     first = network.log_probabilities(lines[0])
-    room = {width: id(values) for width, values in network.room.items()}
+    room = {of: id(values) for of, values in network.room.items()}
     assert all((a == b).all() for a, b in zip([first, *map(network.log_probabilities, lines[1:])], alone))
-    assert room and room == {width: id(values) for width, values in network.room.items()}
+    assert room and room == {of: id(values) for of, values in network.room.items()}
 
 
 def test_likelihood_prefers_texts_in_the_usual_order(spark):
